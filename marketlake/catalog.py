@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import charts, cleaning, warehouse
+from marketlake.plans import approximate, charts, cleaning, insights, quality, warehouse
 from marketlake.sources.tables import read_raw_tables
 
 
@@ -183,3 +183,188 @@ def key_findings(spark, data_dir):
         charts.category_revenue(lay.clean.order_items, lay.clean.products),
         charts.city_revenue(delivered, lay.clean.customers),
     )
+
+
+# Further analyses.
+def revenue_kpis(spark, data_dir):
+    return insights.revenue_kpis(layers(spark, data_dir).delivered)
+
+
+def average_rating(spark, data_dir):
+    return insights.average_rating(layers(spark, data_dir).fact)
+
+
+def delay_by_state(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.delay_by_state(lay.delivered, lay.clean.customers)
+
+
+def late_rate_trend(spark, data_dir):
+    return insights.late_rate_trend(layers(spark, data_dir).delivered)
+
+
+def payment_trend(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.payment_trend(lay.delivered, lay.clean.payments)
+
+
+def revenue_concentration(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.revenue_concentration(lay.delivered, lay.clean.customers)
+
+
+def top_sellers(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.top_sellers(lay.delivered, lay.clean.order_items)
+
+
+def seller_ratings(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.seller_ratings(lay.fact, lay.clean.order_items)
+
+
+def seller_rating_segments(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.seller_rating_segments(lay.fact, lay.clean.order_items, lay.delivered)
+
+
+def seller_state_revenue(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.seller_state_revenue(lay.delivered, lay.clean.order_items, lay.clean.sellers)
+
+
+def seller_scorecard(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.seller_scorecard(lay.fact, lay.clean.order_items, lay.delivered)
+
+
+def seller_handoff_breaches(spark, data_dir):
+    c = layers(spark, data_dir).clean
+    return insights.seller_handoff_breaches(c.orders, c.order_items)
+
+
+def route_late_rate(spark, data_dir):
+    lay = layers(spark, data_dir)
+    c = lay.clean
+    return insights.route_late_rate(lay.delivered, c.order_items, c.customers, c.sellers)
+
+
+def category_delivery_performance(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.category_delivery_performance(
+        lay.delivered, lay.clean.order_items, lay.clean.products
+    )
+
+
+def review_score_by_delay(spark, data_dir):
+    return insights.review_score_by_delay(layers(spark, data_dir).fact)
+
+
+def state_revenue(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.state_revenue(lay.delivered, lay.clean.customers)
+
+
+def repeat_buyers(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.repeat_buyers(lay.delivered, lay.clean.customers)
+
+
+def cohort_retention(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.cohort_retention(lay.delivered, lay.clean.customers)
+
+
+def freight_ratio_by_category(spark, data_dir):
+    c = layers(spark, data_dir).clean
+    return insights.freight_ratio_by_category(c.order_items, c.products)
+
+
+def installment_profile(spark, data_dir):
+    return insights.installment_profile(layers(spark, data_dir).clean.payments)
+
+
+def delivery_lead_time_by_state(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.delivery_lead_time_by_state(lay.delivered, lay.clean.customers)
+
+
+def monthly_category_revenue(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.monthly_category_revenue(lay.delivered, lay.clean.order_items, lay.clean.products)
+
+
+def category_revenue_growth(spark, data_dir):
+    return insights.category_revenue_growth(monthly_category_revenue(spark, data_dir))
+
+
+def basket_size_distribution(spark, data_dir):
+    return insights.basket_size_distribution(layers(spark, data_dir).delivered)
+
+
+def category_pairs(spark, data_dir):
+    c = layers(spark, data_dir).clean
+    return insights.category_pairs(c.order_items, c.products)
+
+
+def daily_orders_calendar(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.daily_orders_calendar(warehouse.dim_dates(lay.clean.orders), lay.delivered)
+
+
+def weekday_hour_orders(spark, data_dir):
+    return insights.weekday_hour_orders(layers(spark, data_dir).delivered)
+
+
+def review_response_time(spark, data_dir):
+    return insights.review_response_time(layers(spark, data_dir).clean.reviews)
+
+
+def customer_value_summary(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.customer_value_summary(lay.delivered, lay.clean.customers)
+
+
+def payment_reconciliation(spark, data_dir):
+    c = layers(spark, data_dir).clean
+    return insights.payment_reconciliation(c.order_items, c.payments)
+
+
+def cancelled_revenue_by_category(spark, data_dir):
+    c = layers(spark, data_dir).clean
+    return insights.cancelled_revenue_by_category(c.cancelled_orders, c.order_items, c.products)
+
+
+def top_products(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.top_products(lay.delivered, lay.clean.order_items, lay.clean.products)
+
+
+def overdue_open_orders(spark, data_dir):
+    return insights.overdue_open_orders(layers(spark, data_dir).clean.orders)
+
+
+def customer_city_variants(spark, data_dir):
+    return insights.customer_city_variants(layers(spark, data_dir).clean.customers)
+
+
+# Validation.
+def product_attribute_medians(spark, data_dir):
+    return quality.product_attribute_medians(layers(spark, data_dir).raw.products)
+
+
+def raw_quality_audit(spark, data_dir):
+    return quality.raw_quality_audit(layers(spark, data_dir).raw)
+
+
+# Approximate answers.
+def approx_buyers_by_state(spark, data_dir):
+    return approximate.approx_buyers_by_state(layers(spark, data_dir).raw.customers)
+
+
+def approx_delay_quantiles(spark, data_dir):
+    return approximate.approx_delay_quantiles(layers(spark, data_dir).delivered)
+
+
+def approx_top_products(spark, data_dir):
+    return approximate.approx_top_products(layers(spark, data_dir).clean.order_items)

@@ -107,8 +107,8 @@ def month_start(year, month) -> Column:
 
 
 def item_total(price, freight) -> Column:
-    """Price plus freight; null if either is null."""
-    return _c(price) + _c(freight)
+    """Price plus freight as money; null if either is null."""
+    return (_c(price) + _c(freight)).cast("decimal(18,2)")
 
 
 def percentage(part, whole) -> Column:
