@@ -8,10 +8,17 @@ tables under the session's work folder and return their reports.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import approximate, charts, cleaning, insights, quality, warehouse
-from marketlake.sources.tables import read_raw_tables
+from marketlake.plans import approximate, charts, cleaning, insights, jobs, quality, warehouse
+from marketlake.plans.cleaning import CLEAN_TABLE_NAMES
+from marketlake.session import fresh_dir
+from marketlake.sources.tables import raw_table_path, read_raw_tables
+from marketlake.sources.warehouse import ParquetTarget
+from marketlake.streaming import live_tables as live
+from marketlake.streaming.sources import read_raw_stream
 
 
 class _Layers:
@@ -43,37 +50,44 @@ def layers(spark: SparkSession, data_dir: str) -> _Layers:
     return _Layers(spark, data_dir)
 
 
-# Cleaning layer.
+# Cleaning layer. Each clean table is written under its table name and read back.
+def _written_clean(spark, data_dir, key):
+    name = CLEAN_TABLE_NAMES[key]
+    path = os.path.join(fresh_dir(spark, "clean"), name)
+    jobs.write_counted(getattr(layers(spark, data_dir).clean, key), path, name)
+    return spark.read.parquet(path)
+
+
 def clean_orders(spark, data_dir):
-    return layers(spark, data_dir).clean.orders
+    return _written_clean(spark, data_dir, "orders")
 
 
 def cancelled_orders(spark, data_dir):
-    return layers(spark, data_dir).clean.cancelled_orders
+    return _written_clean(spark, data_dir, "cancelled_orders")
 
 
 def clean_products(spark, data_dir):
-    return layers(spark, data_dir).clean.products
+    return _written_clean(spark, data_dir, "products")
 
 
 def clean_reviews(spark, data_dir):
-    return layers(spark, data_dir).clean.reviews
+    return _written_clean(spark, data_dir, "reviews")
 
 
 def clean_order_items(spark, data_dir):
-    return layers(spark, data_dir).clean.order_items
+    return _written_clean(spark, data_dir, "order_items")
 
 
 def clean_payments(spark, data_dir):
-    return layers(spark, data_dir).clean.payments
+    return _written_clean(spark, data_dir, "payments")
 
 
 def clean_customers(spark, data_dir):
-    return layers(spark, data_dir).clean.customers
+    return _written_clean(spark, data_dir, "customers")
 
 
 def clean_sellers(spark, data_dir):
-    return layers(spark, data_dir).clean.sellers
+    return _written_clean(spark, data_dir, "sellers")
 
 
 # Star schema.
@@ -368,3 +382,97 @@ def approx_delay_quantiles(spark, data_dir):
 
 def approx_top_products(spark, data_dir):
     return approximate.approx_top_products(layers(spark, data_dir).clean.order_items)
+
+
+# Batch jobs. Each run writes under a fresh folder of the session's work root.
+def _cleaned(spark, data_dir, work):
+    clean_dir = os.path.join(work, "clean")
+    jobs.clean_raw_tables(spark, data_dir, clean_dir)
+    return jobs.read_clean_tables(spark, clean_dir)
+
+
+def clean_raw_tables(spark, data_dir):
+    return jobs.clean_raw_tables(spark, data_dir, os.path.join(fresh_dir(spark, "clean"), "clean"))
+
+
+def load_star_schema(spark, data_dir):
+    work = fresh_dir(spark, "load")
+    clean = _cleaned(spark, data_dir, work)
+    return jobs.load_star_schema(spark, clean, ParquetTarget(os.path.join(work, "warehouse")))
+
+
+def analysis_report(spark, data_dir):
+    work = fresh_dir(spark, "report")
+    clean = _cleaned(spark, data_dir, work)
+    return jobs.analysis_report(spark, clean, os.path.join(work, "charts"))
+
+
+def full_refresh(spark, data_dir):
+    return jobs.full_refresh(spark, data_dir, fresh_dir(spark, "refresh"))
+
+
+def export_clean_csv(spark, data_dir):
+    work = fresh_dir(spark, "export")
+    clean = _cleaned(spark, data_dir, work)
+    return jobs.export_clean_csv(spark, clean, os.path.join(work, "csv"))
+
+
+# Streams. Each run reads the raw table as a stream, processes what has arrived, then returns
+# the live table as it stands.
+def _stream(spark, data_dir, name):
+    return read_raw_stream(spark, raw_table_path(data_dir, name), name)
+
+
+def stream_clean_orders(spark, data_dir):
+    work = fresh_dir(spark, "stream_clean_orders")
+    out = os.path.join(work, "orders_clean")
+    live.run_to_end(
+        live.start_clean_orders(_stream(spark, data_dir, "orders"), out, os.path.join(work, "_ck"))
+    )
+    return live.read_clean_table(spark, out)
+
+
+def stream_order_state(spark, data_dir):
+    work = fresh_dir(spark, "stream_order_state")
+    log = os.path.join(work, "order_state")
+    live.run_to_end(
+        live.start_order_state(_stream(spark, data_dir, "orders"), log, os.path.join(work, "_ck"))
+    )
+    return live.read_order_state(spark, log)
+
+
+def stream_latest_reviews(spark, data_dir):
+    work = fresh_dir(spark, "stream_latest_reviews")
+    log = os.path.join(work, "latest_reviews")
+    live.run_to_end(
+        live.start_latest_reviews(_stream(spark, data_dir, "reviews"), log, os.path.join(work, "_ck"))
+    )
+    return live.read_latest_reviews(spark, log)
+
+
+def stream_monthly_revenue(spark, data_dir):
+    work = fresh_dir(spark, "stream_monthly_revenue")
+    live.run_to_end(
+        live.start_monthly_revenue(
+            _stream(spark, data_dir, "orders"), _stream(spark, data_dir, "order_items"), work
+        )
+    )
+    return live.read_monthly_revenue(spark, work)
+
+
+def stream_status_counts(spark, data_dir):
+    work = fresh_dir(spark, "stream_status_counts")
+    board = os.path.join(work, "status_counts")
+    live.run_to_end(
+        live.start_status_counts(_stream(spark, data_dir, "orders"), board, os.path.join(work, "_ck"))
+    )
+    return live.read_board(spark, board)
+
+
+def stream_payment_mix(spark, data_dir):
+    work = fresh_dir(spark, "stream_payment_mix")
+    board = os.path.join(work, "payment_mix")
+    live.run_to_end(
+        live.start_payment_mix(_stream(spark, data_dir, "payments"), board, os.path.join(work, "_ck"))
+    )
+    return live.read_board(spark, board)

@@ -140,17 +140,22 @@ def late_rate_by_state(
     return top_k(rates, "late_pct", k, ["customer_state"])
 
 
+def payment_mix_from_totals(by_type: DataFrame) -> DataFrame:
+    """Mean value and share of value added to per-type ``transactions`` and ``total_value``."""
+    with_mean = by_type.withColumn("avg_value", X.ratio("total_value", "transactions"))
+    return share_of_total(with_mean, "total_value", "share_pct").orderBy(
+        F.col("total_value").desc(), "payment_type"
+    )
+
+
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Count, value, mean value and share of value per payment type, largest value first."""
     by_type = (
         payments.where(F.col("payment_type").isNotNull())
         .groupBy("payment_type")
         .agg(rows_count().alias("transactions"), F.sum("payment_value").cast(MONEY_SUM).alias("total_value"))
-        .withColumn("avg_value", X.ratio("total_value", "transactions"))
-    )
-    return share_of_total(by_type, "total_value", "share_pct").orderBy(
-        F.col("total_value").desc(), "payment_type"
     )
+    return payment_mix_from_totals(by_type)
 
 
 def city_revenue(delivered: DataFrame, customers: DataFrame) -> DataFrame:

@@ -47,10 +47,19 @@ def _approved_with_flags(orders: DataFrame) -> DataFrame:
     )
 
 
+def clean_order_rows(orders: DataFrame) -> DataFrame:
+    """The row-by-row part of order cleaning (everything but deduplication).
+
+    Approved orders, enriched, without cancelled or unavailable ones. Each row is treated on its
+    own, so the same rules apply to a stream of arriving rows.
+    """
+    _, kept = split_by_values(_approved_with_flags(orders), "order_status", REMOVED_STATUSES)
+    return kept
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Approved orders, enriched, without cancelled or unavailable ones, one copy of each row."""
-    _, kept = split_by_values(_approved_with_flags(orders), "order_status", REMOVED_STATUSES)
-    return kept.distinct()
+    return clean_order_rows(orders).distinct()
 
 
 def cancelled_orders(orders: DataFrame) -> DataFrame:
@@ -77,28 +86,39 @@ def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def clean_review_rows(reviews: DataFrame) -> DataFrame:
+    """Reviews with empty strings for missing text and a score-based sentiment (row by row)."""
+    return reviews.fillna({"review_comment_title": "", "review_comment_message": ""}).withColumn(
+        "sentiment", X.score_sentiment("review_score")
+    )
+
+
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with empty strings for missing text and a score-based sentiment, one copy each."""
-    return (
-        reviews.fillna({"review_comment_title": "", "review_comment_message": ""})
-        .withColumn("sentiment", X.score_sentiment("review_score"))
-        .distinct()
+    return clean_review_rows(reviews).distinct()
+
+
+def clean_item_rows(items: DataFrame) -> DataFrame:
+    """Items with a positive price and their total with freight (row by row)."""
+    return items.withColumn("item_total_value", X.item_total("price", "freight_value")).filter(
+        F.col("price") > 0
     )
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
     """Items with a positive price and their total with freight, one copy of each row."""
-    return (
-        items.withColumn("item_total_value", X.item_total("price", "freight_value"))
-        .filter(F.col("price") > 0)
-        .distinct()
-    )
+    return clean_item_rows(items).distinct()
+
+
+def clean_payment_rows(payments: DataFrame) -> DataFrame:
+    """Payments without the ``not_defined`` type and with a positive value (row by row)."""
+    defined = filter_not_equal(payments, "payment_type", "not_defined")
+    return defined.filter(F.col("payment_value") > 0)
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """Payments without the ``not_defined`` type and with a positive value, one copy each."""
-    defined = filter_not_equal(payments, "payment_type", "not_defined")
-    return defined.filter(F.col("payment_value") > 0).distinct()
+    return clean_payment_rows(payments).distinct()
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

@@ -19,6 +19,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def _file_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    return _file_status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 

@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.schemas import RAW_TABLES
 
 
+def raw_table_path(data_dir: str, name: str) -> str:
+    """Path of raw table ``name`` (logical name such as ``orders``) in an extract folder."""
+    stem, _ = RAW_TABLES[name]
+    return os.path.join(data_dir, f"{stem}.parquet")
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table (logical name such as ``orders``) from ``data_dir``.
 
     The declared schema binds Parquet columns by name, so column order in the file does not
     matter and no type is inferred.
     """
-    stem, schema = RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(os.path.join(data_dir, f"{stem}.parquet"))
+    _, schema = RAW_TABLES[name]
+    return spark.read.schema(schema).parquet(raw_table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
