@@ -12,7 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import approximate, charts, cleaning, insights, jobs, quality, warehouse
+from marketlake.plans import (
+    approximate,
+    charts,
+    cleaning,
+    insights,
+    jobs,
+    quality,
+    text_sentiment,
+    warehouse,
+)
 from marketlake.plans.cleaning import CLEAN_TABLE_NAMES
 from marketlake.session import fresh_dir
 from marketlake.sources.tables import raw_table_path, read_raw_tables
@@ -476,3 +485,12 @@ def stream_payment_mix(spark, data_dir):
         live.start_payment_mix(_stream(spark, data_dir, "payments"), board, os.path.join(work, "_ck"))
     )
     return live.read_board(spark, board)
+
+
+# Learning sentiment from review text.
+def review_text_sentiment(spark, data_dir):
+    return text_sentiment.label_missing_scores(layers(spark, data_dir).clean.reviews)
+
+
+def review_text_sentiment_accuracy(spark, data_dir):
+    return text_sentiment.held_out_accuracy(layers(spark, data_dir).clean.reviews)
