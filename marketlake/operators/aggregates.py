@@ -59,7 +59,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of each column with that column's exact median over all rows of ``df``.
 
-    The medians are pivoted into one row and broadcast, so the fill is a map-side projection.
+    The medians are pivoted into one row attached as a scalar, so the fill is a map-side projection.
     """
     med = exact_medians(df, columns)
     wide = med.agg(
@@ -94,7 +94,7 @@ def latest_per_key(
 def share_of_total(df: DataFrame, value: str, out: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = 100 * value / total of ``value`` (per ``within`` groups, or overall).
 
-    The overall total is a one-row aggregate attached by broadcast; group totals are joined on
+    The overall total is a one-row aggregate attached as a scalar; group totals are joined on
     the group keys. Either way no window runs over all rows in one partition.
     """
     if within:

@@ -66,9 +66,16 @@ def date_spine(df: DataFrame, column: str, name: str = "date_id") -> DataFrame:
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a scalar result) to every row.
 
-    The one-row side is broadcast; its size is fixed at one row whatever the data volume.
+    The one-row frame runs once as a scalar subquery and its values are projected onto each
+    row, so there is no join and nothing is shuffled. When ``one_row`` has no row, the result has
+    no rows either.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    packed = one_row.select(F.struct(*one_row.columns)).scalar()
+    return (
+        df.withColumn("__one", packed)
+        .where(F.col("__one").isNotNull())
+        .select(*df.columns, *[F.col("__one").getField(c).alias(c) for c in one_row.columns])
+    )
 
 
 def nonnull(*cols: str) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.rows import with_one_row
+
 # Quantiles reported for delivery delays.
 DELAY_QUANTILES = [0.5, 0.9, 0.99]
 
@@ -34,7 +36,7 @@ def approx_delay_quantiles(delivered: DataFrame, accuracy: int = 10_000) -> Data
         F.percentile_approx("delivery_delay_days", q, accuracy).alias("values")
     )
     domain = spark.range(1).select(F.posexplode(q).alias("pos", "quantile"))
-    return domain.crossJoin(F.broadcast(summary)).select(
+    return with_one_row(domain, summary).select(
         "quantile", F.element_at("values", F.col("pos") + 1).cast("int").alias("delay_days")
     )
 
@@ -44,12 +46,12 @@ def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
 
     The counts are exact: a partial aggregate reduces each partition to one row per product
     before the shuffle, which costs less than shipping sketches, and exact counts meet any error
-    bound. The threshold is a one-row aggregate attached by broadcast.
+    bound. The threshold is a one-row aggregate attached as a scalar.
     """
     total = items.agg(F.count(F.lit(1)).alias("__n"))
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_items"))
     return (
-        per_product.crossJoin(F.broadcast(total))
+        with_one_row(per_product, total)
         .where(F.col("approx_items") >= F.col("__n") * share)
         .select("product_id", "approx_items")
     )

@@ -103,7 +103,7 @@ def revenue_concentration(delivered: DataFrame, customers: DataFrame, k: int = 1
     """Top ``k`` customer cities: share of all delivered revenue, running share, lead over next.
 
     Only the top ``k`` + 1 pairs are ranked with a window; the total over all pairs is a one-row
-    aggregate attached by broadcast.
+    aggregate attached as a scalar.
     """
     cities = city_revenue(delivered, customers)
     total = cities.agg(F.sum("revenue").alias("__total"))
