@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# The writer leaves a null as an empty unquoted field and writes an empty string as "". On read,
+# an unquoted empty field yields the null marker, which becomes null, while "" stays an empty
+# string. The marker is a NUL character, which text fields do not hold.
+READ_NULL_MARKER = "\u0000"
+
 
 def _text_options(multiline: bool) -> dict:
     return {
@@ -31,7 +36,9 @@ def read_csv(
     correctly. ``multiline`` keeps quoted line breaks inside one row; it makes each file a single
     split, so use it only for tables with free text.
     """
-    raw = spark.read.options(**_text_options(multiline), inferSchema="false").csv(path)
+    raw = spark.read.options(
+        **_text_options(multiline), inferSchema="false", nullValue=READ_NULL_MARKER
+    ).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
@@ -42,6 +49,6 @@ def write_csv(df: DataFrame, path: str, multiline: bool = True) -> None:
     """Overwrite ``path`` with a folder of headed CSV parts.
 
     Commas, quotes and line breaks are quoted with doubled inner quotes, spaces are never trimmed
-    and nulls become empty fields.
+    nulls become empty fields and empty strings become "".
     """
     df.write.mode("overwrite").options(**_text_options(multiline)).csv(path)
