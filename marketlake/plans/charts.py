@@ -227,8 +227,8 @@ def key_findings(
 ) -> DataFrame:
     """One row: peak month, late deliveries, top category and top city (title-cased).
 
-    Each part comes from a one-row frame attached with a left join to a single row, so a part
-    whose source is empty is null instead of emptying the whole row.
+    Each part is a frame of at most one row, evaluated once as a scalar subquery, so a part
+    whose source is empty is null instead of emptying the whole row, and nothing is joined.
     """
     spark = monthly.sparkSession
     peak = monthly.orderBy(F.col("revenue").desc(), F.col("period").asc()).limit(1).select(
@@ -246,10 +246,10 @@ def key_findings(
     ).limit(1).select(
         X.title_case("customer_city").alias("top_city"), F.col("revenue").alias("top_city_revenue")
     )
-    row = spark.range(1)
-    for part in (peak, late, category, city):
-        row = row.join(F.broadcast(part), F.lit(True), "left")
-    return row.select(
-        "peak_month", "peak_revenue", "late", "late_pct",
-        "top_category", "top_category_revenue", "top_city", "top_city_revenue",
+    parts = [peak, late, category, city]
+    packed = spark.range(1).select(
+        *[p.select(F.struct(*p.columns)).scalar().alias(f"__part{i}") for i, p in enumerate(parts)]
+    )
+    return packed.select(
+        *[F.col(f"__part{i}").getField(c).alias(c) for i, p in enumerate(parts) for c in p.columns]
     )

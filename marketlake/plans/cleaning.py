@@ -72,12 +72,11 @@ def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with their English category, ``unknown`` for missing names, medians for missing
     measures, one copy of each row.
 
-    The category lookup is small and fixed in size, so it is broadcast; the medians are exact and
-    are taken over every product row, duplicates included, before deduplication.
+    The category lookup is small, so the planner broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise. The medians are
+    exact and are taken over every product row, duplicates included, before deduplication.
     """
-    named = products.join(
-        F.broadcast(category_names), "product_category_name", "left"
-    ).fillna(
+    named = products.join(category_names, "product_category_name", "left").fillna(
         {"product_category_name": "unknown", "product_category_name_english": "unknown"}
     )
     filled = impute_median(named, PRODUCT_MEASURES)

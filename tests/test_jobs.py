@@ -10,7 +10,7 @@ from marketlake.plans import jobs
 from marketlake.plans.cleaning import CLEAN_TABLE_NAMES
 from marketlake.sources import csv
 
-from conftest import same_rows
+from row_compare import same_rows
 
 
 def test_analysis_report_writes_every_chart(spark, data_root, scratch):

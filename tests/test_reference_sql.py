@@ -16,7 +16,7 @@ import pytest
 from marketlake import catalog
 from marketlake.plans.reference_sql import reference_names, reference_sql
 
-from conftest import same_rows
+from row_compare import same_rows
 
 EXTRACTS = ["sf0.001", "odd"]
 

@@ -11,7 +11,7 @@ from marketlake.streaming import live_tables as live
 from marketlake.streaming.sources import read_raw_stream
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from row_compare import same_rows
 
 
 def _land(df, landing, part):
