@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from marketlake.operators.rows import with_one_row
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000) -> DataFrame:
     """Exact median of each column: ``(measure, median, non_null)``, one row per column.
 
     Nulls are ignored; an even count averages the two middle values; a column without values
-    gets a null median. Rows are first reduced to (measure, value, count) with a partial
-    aggregate, so what reaches the per-measure running count is bounded by the number of
-    distinct values, not by the number of rows, and the window sort can spill.
+    gets a null median. The work stays distributed:
+
+    1. Rows become (measure, value, count) with a partial aggregate, so repeated values merge
+       before the shuffle.
+    2. A Greenwald-Khanna summary per measure (``percentile_approx``, rank error at most
+       ``n / accuracy``) gives a low and a high bound whose ranks lie safely below and above the
+       middle, so the middle value or values are inside ``[low, high]``.
+    3. The number of values below ``low`` is an ordinary aggregate; only the values inside the
+       band, at most a few ``n / accuracy`` of them, are ranked with a window.
     """
     spark = df.sparkSession
     long = df.select(
@@ -28,17 +34,30 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 ]
             )
         ).alias("m")
-    ).select("m.measure", "m.value")
-    counts = long.where(F.col("value").isNotNull()).groupBy("measure", "value").count()
-    by_measure = Window.partitionBy("measure")
-    running = by_measure.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counts.withColumn("upto", F.sum("count").over(running))
-        .withColumn("n", F.sum("count").over(by_measure))
+    ).select("m.measure", "m.value").where(F.col("value").isNotNull())
+    margin = 2.0 / accuracy
+    bounds = long.groupBy("measure").agg(
+        F.percentile_approx(
+            "value", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy
+        ).alias("b")
+    ).select("measure", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    counts = long.groupBy("measure", "value").count().join(F.broadcast(bounds), "measure")
+    below = F.col("value") < F.col("lo")
+    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    totals = counts.groupBy("measure").agg(
+        F.sum("count").alias("n"), F.coalesce(F.sum(F.when(below, F.col("count"))), F.lit(0)).alias("below")
+    )
+    running = Window.partitionBy("measure").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    band = (
+        counts.where(inside)
+        .join(F.broadcast(totals), "measure")
+        .withColumn("upto", F.col("below") + F.sum("count").over(running))
         .withColumn("k_lo", F.floor((F.col("n") + 1) / 2))
         .withColumn("k_hi", F.floor(F.col("n") / 2) + 1)
     )
-    medians = ranked.groupBy("measure").agg(
+    medians = band.groupBy("measure").agg(
         F.min(F.when(F.col("upto") >= F.col("k_lo"), F.col("value"))).alias("lo"),
         F.min(F.when(F.col("upto") >= F.col("k_hi"), F.col("value"))).alias("hi"),
         F.first("n").alias("non_null"),

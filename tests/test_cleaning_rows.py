@@ -161,3 +161,18 @@ def test_latest_per_key_matches_brute_force(spark):
         candidates = [r for r in rows if r[0] == key and r[2] is not None]
         expected[key] = max(candidates, key=rank)[2] if candidates else None
     assert got == expected
+
+
+def test_exact_medians_stay_exact_when_the_summary_is_approximate(spark):
+    # Enough distinct values, and a coarse summary, that the quantile bounds are approximate.
+    df = spark.range(200_001).select(
+        ((F.col("id") * 7919) % 100_003).cast("double").alias("x"),
+        F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") % 1000) / 3).alias("y"),
+    )
+    values = df.collect()
+    got = {r.measure: (r.median, r.non_null)
+           for r in exact_medians(df, ["x", "y"], accuracy=100).collect()}
+    for i, name in enumerate(["x", "y"]):
+        column = [r[i] for r in values if r[i] is not None]
+        assert got[name][1] == len(column)
+        assert abs(got[name][0] - statistics.median(column)) < 1e-9
