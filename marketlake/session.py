@@ -18,6 +18,22 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Further settings for inputs of many terabytes on a large cluster. Shuffles start with many
+# partitions and adaptive execution merges them up to the advisory size, so no partition of the
+# whole-row deduplication or the order-grain joins outgrows executor memory; skewed partitions
+# (one key holding a large share of rows) are split; broadcasts are chosen at run time from
+# measured sizes only.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "512MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+}
+
 
 def _file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
