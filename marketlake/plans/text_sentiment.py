@@ -3,22 +3,31 @@
 Clean reviews that have a score carry a score-based sentiment label. Their title and message are
 tokenised into runs of letters, common Portuguese words are removed, and the rest is hashed
 into a fixed-size TF-IDF vector; a multinomial logistic regression learns the three labels from
-it. Training and scoring are Spark ML stages, so both run distributed over the review
-partitions and only the model coefficients (classes x features) are held by the driver.
+it. The regularisation strength is chosen per dataset from a small grid by accuracy on a
+validation share of the training reviews, so text with little signal gets a model that falls
+back towards the most frequent label instead of fitting noise. Training and scoring are Spark ML
+stages, so both run distributed over the review partitions and only the model coefficients
+(classes x features) are held by the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Label index of each sentiment, in a fixed order so models stay comparable across runs.
 SENTIMENTS = ["negative", "neutral", "positive"]
 
+# Regularisation strengths tried when training; the most accurate on the validation share wins.
+REG_PARAMS = (0.03, 0.3)
+
 
 def _text(reviews: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.col("review_comment_title"), F.col("review_comment_message"))
@@ -33,7 +42,7 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.01) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.01) -> Pipeline:
     """Tokenise, drop stop words, hash to TF-IDF and fit a multinomial logistic regression."""
     return Pipeline(
         stages=[
@@ -49,9 +58,37 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.01) ->
     )
 
 
-def train_text_sentiment(labelled: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline on labelled reviews."""
-    return sentiment_pipeline(**params).fit(labelled)
+def train_text_sentiment(
+    labelled: DataFrame,
+    num_features: int = 1 << 16,
+    reg_params=REG_PARAMS,
+    validation_share: float = 0.2,
+) -> PipelineModel:
+    """Fit the pipeline on labelled reviews, choosing the regularisation strength.
+
+    Each strength of ``reg_params`` is fitted on ``1 - validation_share`` of the reviews and
+    scored by accuracy on the rest; the best is refitted on all of them. The review text and
+    label are persisted (memory, spilling to disk) for the duration, so the fits do not re-read
+    and re-clean the raw reviews.
+    """
+    data = labelled.select("review_text", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg_params = list(reg_params)
+        pipeline = sentiment_pipeline(num_features, reg_params[0])
+        if len(reg_params) == 1:
+            return pipeline.fit(data)
+        regression = pipeline.getStages()[-1]
+        search = TrainValidationSplit(
+            estimator=pipeline,
+            estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, reg_params).build(),
+            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+            trainRatio=1.0 - validation_share,
+            parallelism=len(reg_params),
+            seed=17,
+        )
+        return search.fit(data).bestModel
+    finally:
+        data.unpersist()
 
 
 def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -83,7 +120,7 @@ def held_out_accuracy(reviews: DataFrame, test_share: float = 0.2, **params) ->
     the same in every run and on any number of partitions.
     """
     labelled = labelled_reviews(reviews)
-    bucket = F.abs(F.xxhash64("review_id", "review_text")) % 1000
+    bucket = F.pmod(F.xxhash64("review_id", "review_text"), F.lit(1000))
     test = labelled.where(bucket < int(test_share * 1000))
     train = labelled.where(bucket >= int(test_share * 1000))
     model = train_text_sentiment(train, **params)
