@@ -52,15 +52,24 @@ class JdbcTarget(Target):
     """Warehouse tables in a database reached over JDBC (for example PostgreSQL).
 
     ``properties`` holds the driver class, user and password. ``batchsize`` rows go in one
-    insert batch; each Spark partition writes in its own transaction.
+    insert batch; each Spark partition writes in its own transaction. A plain JDBC read is one
+    task, so for large tables give ``read_predicates``: per table, a list of SQL conditions that
+    split its rows without overlap (for example ``mod(hashtext(order_id), 64) = i`` on
+    PostgreSQL); each condition is read by its own task.
     """
 
     url: str
     properties: dict = field(default_factory=dict)
     batchsize: int = 10_000
+    read_predicates: dict = field(default_factory=dict)
 
     def read(self, spark, table, like):
+        predicates = self.read_predicates.get(table)
         try:
+            if predicates:
+                return spark.read.jdbc(
+                    self.url, table, predicates=list(predicates), properties=self.properties
+                )
             return spark.read.jdbc(self.url, table, properties=self.properties)
         except Exception as err:
             text = str(err).lower()

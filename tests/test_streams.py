@@ -25,7 +25,7 @@ def _land(df, landing, part):
 
 
 def _split(raw, n):
-    ids = raw.withColumn("__b", F.abs(F.hash(*raw.columns)) % n)
+    ids = raw.withColumn("__b", F.pmod(F.hash(*raw.columns), F.lit(n)))
     return [ids.where(F.col("__b") == i).drop("__b") for i in range(n)]
 
 
