@@ -10,6 +10,9 @@ raw lineage, and a lost executor only repeats work of the current stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -37,6 +40,23 @@ def write_counted(df: DataFrame, path: str, name: str) -> int:
     return int(obs.get.get("n", 0))
 
 
+# Independent tables of one job are written as concurrent Spark jobs, so small tables do not
+# leave the cluster idle while each waits its turn; a large table takes the cores it needs.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], workers: int = CONCURRENT_WRITES) -> list:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    The first failure is raised after the running actions finish.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 # Cleaning.
 
 
@@ -46,10 +66,13 @@ def clean_table_path(clean_dir: str, key: str) -> str:
 
 def write_clean_tables(spark: SparkSession, clean: CleanTables, clean_dir: str) -> DataFrame:
     """Write the eight clean tables under ``clean_dir`` and report each one's row count."""
-    rows = []
-    for key, name in CLEAN_TABLE_NAMES.items():
-        rows.append((name, write_counted(getattr(clean, key), clean_table_path(clean_dir, key), name)))
-    return _report(spark, rows, ["table_name", "row_count"])
+    tasks = [
+        (lambda key=key, name=name: write_counted(
+            getattr(clean, key), clean_table_path(clean_dir, key), name))
+        for key, name in CLEAN_TABLE_NAMES.items()
+    ]
+    counts = run_concurrently(tasks)
+    return _report(spark, list(zip(CLEAN_TABLE_NAMES.values(), counts)), ["table_name", "row_count"])
 
 
 def clean_raw_tables(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
@@ -91,16 +114,19 @@ def star_schema(clean: CleanTables) -> dict[str, DataFrame]:
 
 
 def load_star_schema(spark: SparkSession, clean: CleanTables, target: Target) -> DataFrame:
-    """Load the star schema into ``target``, dimensions first and the fact last.
+    """Load the star schema into ``target``: the six dimensions (concurrently), then the fact.
 
     Each table inserts only rows whose key is absent, so existing rows win and a second run
     inserts nothing. Returns ``(table_name, rows_offered, rows_inserted)``.
     """
     tables = star_schema(clean)
-    rows = []
-    for name in WAREHOUSE_ORDER:
-        offered, inserted = insert_if_absent(spark, tables[name], target, name, WAREHOUSE_KEYS[name])
-        rows.append((name, offered, inserted))
+
+    def load(name):
+        return insert_if_absent(spark, tables[name], target, name, WAREHOUSE_KEYS[name])
+
+    dimensions = [n for n in WAREHOUSE_ORDER if n != "fact_orders"]
+    counts = run_concurrently([lambda n=n: load(n) for n in dimensions]) + [load("fact_orders")]
+    rows = [(name, offered, inserted) for name, (offered, inserted) in zip(WAREHOUSE_ORDER, counts)]
     return _report(spark, rows, ["table_name", "rows_offered", "rows_inserted"])
 
 
@@ -150,11 +176,11 @@ def analysis_report(spark: SparkSession, clean: CleanTables, out_dir: str) -> Da
     write_counted(warehouse.delivered_orders(clean.orders, totals), base_path, "delivered_orders")
     delivered = spark.read.parquet(base_path)
     tables = chart_tables(clean, delivered)
-    rows = [
-        (name, write_counted(tables[name], os.path.join(out_dir, name), name))
+    counts = run_concurrently([
+        (lambda name=name: write_counted(tables[name], os.path.join(out_dir, name), name))
         for name in CHART_NAMES
-    ]
-    return _report(spark, rows, ["chart_name", "rows"])
+    ])
+    return _report(spark, list(zip(CHART_NAMES, counts)), ["chart_name", "rows"])
 
 
 # Full refresh.
