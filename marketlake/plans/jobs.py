@@ -224,13 +224,16 @@ def export_clean_csv(spark: SparkSession, clean: CleanTables, out_dir: str) -> D
     Returns ``(table_name, rows_written, rows_read_back)``; rows are read back with the clean
     table's schema, bound by header name.
     """
-    rows = []
-    for key, name in CLEAN_TABLE_NAMES.items():
+    def export(key: str, name: str) -> tuple:
         df: DataFrame = getattr(clean, key)
         path = os.path.join(out_dir, name)
         obs = Observation(f"csv_{name}")
         csv.write_csv(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
         back = csv.read_csv(spark, path, df.schema, multiline=True).count()
-        rows.append((name, int(obs.get.get("n", 0)), back))
+        return (name, int(obs.get.get("n", 0)), back)
+
+    rows = run_concurrently(
+        [lambda key=key, name=name: export(key, name) for key, name in CLEAN_TABLE_NAMES.items()]
+    )
     return _report(spark, rows, ["table_name", "rows_written", "rows_read_back"])
 
