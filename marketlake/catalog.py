@@ -52,7 +52,10 @@ class _Layers:
 
     @property
     def fact(self) -> DataFrame:
-        return warehouse.fact_orders(self.clean.orders, self.totals, self.latest_reviews)
+        # The fact removes repeated rows itself, and its joins match at most one row per order,
+        # so it starts from the cleaned order rows before deduplication: one shuffle less.
+        orders = cleaning.clean_order_rows(self.raw.orders)
+        return warehouse.fact_orders(orders, self.totals, self.latest_reviews)
 
 
 def layers(spark: SparkSession, data_dir: str) -> _Layers:
