@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import quality_rules, source_mixing, token_planes
+from marketlake.llm import benchmark_index, quality_rules, source_mixing, token_planes
 from marketlake.llm.text import read_table
 from marketlake.session import fresh_dir
 
@@ -45,3 +45,12 @@ def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     token_planes.write_tokens(docs, path, tokenizer, END_ID)
     return token_planes.read_tokens(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark phrases found in each document, and whether they make up too much of it."""
+    found = benchmark_index.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items")
