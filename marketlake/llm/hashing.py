@@ -7,6 +7,7 @@ hash with a chance of about 2**-60.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,10 +25,15 @@ FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
 @dataclass(frozen=True)
 class Words:
-    """Hashes of all words of some texts; text i has those from ``bounds[i]`` to ``bounds[i+1]``."""
+    """All words of some texts; text i has those from ``bounds[i]`` to ``bounds[i+1]``.
+
+    Word j has hash ``hashes[j]`` and the bytes from ``starts[j]`` to ``ends[j]`` of all texts.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +47,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return everything[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def text_parts(batch: pa.RecordBatch, column: int, most_bytes: int,
+               most_rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most_bytes`` of text in ``column``, cut between rows."""
+    _, bounds = text_bytes(batch.column(column))
+    start = 0
+    while start < batch.num_rows:
+        stop = int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1
+        stop = min(max(stop, start + 1), start + most_rows, batch.num_rows)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
@@ -55,16 +73,17 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> Words:
+def word_hashes(texts: pa.Array, is_word_byte: np.ndarray, fold: bool = True) -> Words:
     """Hash every word of ``texts``: a longest run of bytes that ``is_word_byte`` marks.
 
-    A-Z equal a-z. The bytes are taken in pieces that end between words, so the working memory
+    With ``fold``, A-Z equal a-z. The bytes are taken in pieces that end between words, so the working memory
     stays at a few times the piece and the longest word.
     """
     data, bounds = text_bytes(texts)
     opens = np.zeros(len(data) + 1, bool)
     opens[bounds] = True
-    hashes, starts = [], []
+    values = FOLDED_VALUES if fold else BYTE_VALUES
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(data):
         stop = _piece_end(data, at, is_word_byte)
@@ -75,12 +94,13 @@ def word_hashes(texts: pa.Array, is_word_byte: np.ndarray) -> Words:
         last = inside.copy()
         last[:-1] &= ~inside[1:] | opens[at + 1:stop]
         first, last = np.flatnonzero(first), np.flatnonzero(last)
-        hashes.append(_runs(piece, first, last))
+        hashes.append(_runs(values[piece], first, last))
         starts.append(first + at)
+        ends.append(last + (at + 1))
         at = stop
-    if not hashes:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds))
+    starts = np.concatenate(starts)
+    return Words(np.concatenate(hashes), np.searchsorted(starts, bounds), starts,
+                 np.concatenate(ends))
 
 
 def _piece_end(data: np.ndarray, at: int, is_word_byte: np.ndarray) -> int:
@@ -94,16 +114,20 @@ def _piece_end(data: np.ndarray, at: int, is_word_byte: np.ndarray) -> int:
     return len(data)
 
 
-def _runs(piece: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    size = 1 << max(18, int(len(piece) - 1).bit_length())
-    terms = FOLDED_VALUES[piece] * _powers(int(BASE), size)[:len(piece)]
+def _runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    size = 1 << max(18, int(len(values) - 1).bit_length())
+    terms = values * _powers(int(BASE), size)[:len(values)]
     sums = np.cumsum(terms)
     return mixed((sums[last] - sums[first] + terms[first])
                  * _powers(int(BASE_INVERSE), size)[first])
 
 
-def byte_class(pattern_excludes: str) -> np.ndarray:
-    """A table of the bytes that belong to words: all but those of the characters given."""
+def byte_class(between: str) -> np.ndarray:
+    """A table of the bytes that belong to words: all but the ASCII characters ``between`` them."""
     table = np.ones(256, bool)
-    table[[ord(c) for c in pattern_excludes]] = False
+    table[[ord(c) for c in between]] = False
     return table
+
+
+# Words as runs of anything but white space.
+SPACED_WORD_BYTES = byte_class(" \t\n\v\f\r")

@@ -13,9 +13,9 @@ ids stay side by side in any order; a null id comes first. An empty table gives
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.text import WORD
+from marketlake.llm.hashing import SPACED_WORD_BYTES, text_bytes, text_parts, word_hashes
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 1 << 18
+PART_BYTES = 8_000_000
+NEW_WORDS = 10_000
 PLANE_BITS = {"byte": 8, "bit": 1}
 ID_BITS = 32
 
@@ -42,29 +44,62 @@ class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
     For tokenizers that split at white space and drop it, a text's ids are those of its words in
-    a row; then the many repetitions of a word cost one look-up each. At most ``most_words``
-    words are remembered.
+    a row; then the many repetitions of a word cost one look-up each. Words are told apart by a
+    64-bit hash. At most about ``most_words`` of them are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-        self.find_words = re.compile(WORD).findall
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        found = self.find_words(text)
-        known = self.known
-        new = list({word for word in found if word not in known})
-        if new:
-            if len(known) > self.most_words:
-                known.clear()
-                new = list(set(found))
-            for word, encoded in zip(
-                    new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", encoded.ids).tobytes()
-        return b"".join(map(known.__getitem__, found))
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.first = np.zeros(0, np.int64)  # place of a word's first id in ``ids``
+        self.count = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        data, _ = text_bytes(texts)
+        words = word_hashes(texts, SPACED_WORD_BYTES, fold=False)
+        distinct, example, which = np.unique(
+            words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.most_words:
+            self.forget()
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        self._learn(distinct[new], [
+            data[start:end].tobytes().decode()
+            for start, end in zip(words.starts[example[new]], words.ends[example[new]])])
+        known = np.searchsorted(self.hashes, distinct)[which]
+        counts = self.count[known]
+        ends = np.cumsum(counts)
+        places = np.repeat(self.first[known] - (ends - counts), counts)
+        places += np.arange(len(places))
+        ends = np.concatenate([[0], ends])
+        return self.ids[places], np.diff(ends[words.bounds])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        counts, ids = [], [self.ids]
+        for at in range(0, len(words), NEW_WORDS):
+            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(
+                words[at:at + NEW_WORDS], add_special_tokens=False)]
+            counts += map(len, encoded)
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        if words:
+            counts = np.array(counts)
+            firsts = len(self.ids) + np.cumsum(counts) - counts
+            at = np.searchsorted(self.hashes, hashes)
+            self.hashes = np.insert(self.hashes, at, hashes)
+            self.first = np.insert(self.first, at, firsts)
+            self.count = np.insert(self.count, at, counts)
+            self.ids = np.concatenate(ids)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs after another."""
+    return WordEncoder(tokenizer_json)
 
 
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
@@ -99,39 +134,34 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     plane_bits = PLANE_BITS[unit]
-    end = array("I", [end_id]).tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         shard, chunk, written = TaskContext.get().partitionId(), 0, 0
-        doc_ids: list[int | None] = []
-        encoded: list[bytes] = []
-        waiting = 0
-
-        def packed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(encoded), "<u4")
-            planes = [plane for at in range(0, len(ids), BLOCK_IDS)
-                      for plane in to_planes(ids[at:at + BLOCK_IDS], plane_bits)]
-            row = {
-                "shard": shard, "chunk": chunk, "start_in_shard": written, "n_ids": len(ids),
-                "doc_ids": doc_ids, "doc_lengths": [len(x) // 4 for x in encoded],
-                "plane_bits": plane_bits, "block_ids": BLOCK_IDS,
-                "plane_sizes": [len(plane) for plane in planes], "planes": b"".join(planes),
-            }
-            return pa.RecordBatch.from_pylist([row], schema=ARROW_CHUNK)
-
+        doc_ids, lengths, ids, waiting = [], [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
-                doc_ids.append(doc_id.as_py())
-                encoded.append(ids)
-                waiting += len(ids) // 4
-                if waiting >= CHUNK_IDS:
-                    yield packed()
-                    chunk, written, waiting = chunk + 1, written + waiting, 0
-                    doc_ids, encoded = [], []
-        if encoded:
-            yield packed()
+            for part in text_parts(batch, 1, PART_BYTES):
+                found, counts = encoder.encode(part.column(1))
+                found = np.insert(found, np.cumsum(counts), end_id)
+                counts += 1
+                ends = np.cumsum(counts)
+                start = 0
+                while start < len(counts):
+                    # A chunk ends with the document that fills it.
+                    done = ends[start] - counts[start]
+                    stop = int(np.searchsorted(ends, done + CHUNK_IDS - waiting)) + 1
+                    stop = min(stop, len(counts))
+                    doc_ids += part.column(0)[start:stop].to_pylist()
+                    lengths += counts[start:stop].tolist()
+                    ids.append(found[done:ends[stop - 1]])
+                    waiting += len(ids[-1])
+                    if waiting >= CHUNK_IDS:
+                        yield _chunk(shard, chunk, written, doc_ids, lengths, ids, plane_bits)
+                        chunk, written = chunk + 1, written + waiting
+                        doc_ids, lengths, ids, waiting = [], [], [], 0
+                    start = stop
+        if ids:
+            yield _chunk(shard, chunk, written, doc_ids, lengths, ids, plane_bits)
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     in_order.mapInArrow(chunks, CHUNK_SCHEMA).write.option("compression", "none").parquet(path)
@@ -145,6 +175,19 @@ ARROW_CHUNK = pa.schema([
 ])
 
 
+def _chunk(shard: int, chunk: int, start: int, doc_ids: list, lengths: list, ids: list,
+           plane_bits: int) -> pa.RecordBatch:
+    values = np.concatenate(ids)
+    planes = [plane for at in range(0, len(values), BLOCK_IDS)
+              for plane in to_planes(values[at:at + BLOCK_IDS], plane_bits)]
+    return pa.RecordBatch.from_pylist([{
+        "shard": shard, "chunk": chunk, "start_in_shard": start, "n_ids": len(values),
+        "doc_ids": doc_ids, "doc_lengths": lengths, "plane_bits": plane_bits,
+        "block_ids": BLOCK_IDS, "plane_sizes": [len(plane) for plane in planes],
+        "planes": b"".join(planes),
+    }], schema=ARROW_CHUNK)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token table: ``doc_id, start, n_tokens, ids``.
 
