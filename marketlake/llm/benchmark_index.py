@@ -35,12 +35,12 @@ _LETTERS_AND_DIGITS = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x41, 0x5B
 WORD_BYTES = byte_class("".join(chr(c) for c in range(128) if c not in _LETTERS_AND_DIGITS))
 
 INDEX_SCHEMA = (
-    "segment long, doc_ids array<long>, doc_words array<long>, "
+    "segment long, doc_ids array<long>, text_hashes array<long>, doc_words array<long>, "
     "terms binary, term_counts binary, positions binary"
 )
 ARROW_INDEX = pa.schema([
     ("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-    ("doc_words", pa.list_(pa.int64())), ("terms", pa.binary()), ("term_counts", pa.binary()),
+    ("text_hashes", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())), ("terms", pa.binary()), ("term_counts", pa.binary()),
     ("positions", pa.binary()),
 ])
 ARROW_MATCHES = pa.schema([
@@ -52,12 +52,13 @@ MATCH_SCHEMA = "segment long, doc int, item_id string, kind string, start long,
 
 def build_index(docs: DataFrame) -> DataFrame:
     """The stored index of ``docs`` (``doc_id``, ``text``): one row per segment."""
-    return stored(docs.select("doc_id", "text").mapInArrow(_segments, INDEX_SCHEMA), "term-index")
+    read = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return stored(read.mapInArrow(_segments, INDEX_SCHEMA), "term-index")
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, made = TaskContext.get().partitionId(), 0
-    ids, lengths, hashes, waiting = [], [], [], 0
+    ids, text_hashes, lengths, hashes, waiting = [], [], [], [], 0
     for batch in batches:
         found = word_hashes(batch.column(1), WORD_BYTES)
         # A batch may hold many long texts; segments end between documents.
@@ -66,25 +67,27 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             room = found.bounds[start] + max(1, SEGMENT_WORDS - waiting)
             stop = max(start + 1, int(np.searchsorted(found.bounds, room, "right")) - 1)
             ids += batch.column(0)[start:stop].to_pylist()
+            text_hashes += batch.column(2)[start:stop].to_pylist()
             lengths.append(np.diff(found.bounds[start:stop + 1]))
             hashes.append(found.hashes[found.bounds[start]:found.bounds[stop]])
             waiting += len(hashes[-1])
             if waiting >= SEGMENT_WORDS:
-                yield _segment((part << 32) + made, ids, lengths, hashes)
-                made, ids, lengths, hashes, waiting = made + 1, [], [], [], 0
+                yield _segment((part << 32) + made, ids, text_hashes, lengths, hashes)
+                made, ids, text_hashes, lengths, hashes, waiting = made + 1, [], [], [], [], 0
             start = stop
     if ids:
-        yield _segment((part << 32) + made, ids, lengths, hashes)
+        yield _segment((part << 32) + made, ids, text_hashes, lengths, hashes)
 
 
-def _segment(segment: int, ids: list, lengths: list, hashes: list) -> pa.RecordBatch:
+def _segment(segment: int, ids: list, text_hashes: list, lengths: list,
+             hashes: list) -> pa.RecordBatch:
     doc_words, words = np.concatenate(lengths), np.concatenate(hashes)
     # One free position after each document keeps phrases from running into the next.
     positions = np.arange(len(words)) + np.repeat(np.arange(len(doc_words)), doc_words)
     order = np.argsort(words, kind="stable")
     terms, counts = np.unique(words[order], return_counts=True)
     return pa.RecordBatch.from_pylist([{
-        "segment": segment, "doc_ids": ids, "doc_words": doc_words.tolist(),
+        "segment": segment, "doc_ids": ids, "text_hashes": text_hashes, "doc_words": doc_words.tolist(),
         "terms": terms.tobytes(), "term_counts": counts.astype("<u4").tobytes(),
         "positions": positions[order].astype("<u4").tobytes(),
     }], schema=ARROW_INDEX)
@@ -134,7 +137,7 @@ def search(index: DataFrame, benchmark: DataFrame, reach: int | None = None) ->
                     yield _matches({n: batch.column(n)[row] for n in batch.schema.names},
                                    phrases.value, reach)
 
-        found = index.drop("doc_ids").mapInArrow(matched, MATCH_SCHEMA)
+        found = index.drop("doc_ids", "text_hashes").mapInArrow(matched, MATCH_SCHEMA)
         matches = found if matches is None else matches.unionByName(found)
     return matches
 
@@ -214,7 +217,7 @@ def _joined(spans: np.ndarray, doc_starts: np.ndarray, doc_words: np.ndarray) ->
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = 20) -> DataFrame:
-    """Per document: ``doc_id, n_words, n_hit, items, contaminated``.
+    """Per document: ``doc_id, n_words, n_hit, items, contaminated, text_hash``.
 
     ``n_hit`` counts the words inside phrases of the benchmark, ``items`` lists the ids of the
     items they come from, as sorted strings. A document is contaminated if at least one word in
@@ -225,17 +228,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = 20
         F.array_sort(F.collect_set("item_id")).alias("items"),
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
     ).select("segment", "doc", "items", _covered("spans").alias("n_hit"))
-    documents = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "doc_words"))).select(
-        "segment", F.col("pos").alias("doc"), "col.doc_ids", "col.doc_words")
+    documents = index.select("segment", F.posexplode(
+        F.arrays_zip("doc_ids", "text_hashes", "doc_words"))).select(
+        "segment", F.col("pos").alias("doc"), "col.*")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return documents.join(by_document, ["segment", "doc"], "left").select(
         F.col("doc_ids").alias("doc_id"), F.col("doc_words").alias("n_words"),
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit * words_per_hit >= F.col("doc_words"))).alias("contaminated"),
+        F.col("text_hashes").alias("text_hash"),
     )
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = 20) -> DataFrame:
+    """``docs`` without the contaminated ones."""
+    hit = contamination(docs, benchmark, words_per_hit).filter("contaminated").select("text_hash")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(stored(hit.distinct(), "contaminated"),
+                     F.xxhash64("doc.text") == F.col("text_hash"), "left_anti").select("doc.*")
+
+
 def _covered(spans: str):
     """Words inside the union of sorted spans."""
     def add(state, span):

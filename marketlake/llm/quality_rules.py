@@ -87,7 +87,11 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     result = ordered.select(*base, _covered(_repeated_starts("ordered")).alias("n_repeat_words"))
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0))
             for bit, (_, rule) in enumerate(RULES)]
-    return result.withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
+    judged = result.withColumn("failed", sum(bits[1:], bits[0]).cast("long"))
+    # The counts go to query listeners. They also keep filters on ``failed`` above this point:
+    # moved below it, a filter would evaluate all measurements again for every word.
+    return judged.observe("quality_rules", F.count("*").alias("documents"),
+                          F.count_if(F.col("failed") != 0).alias("failing"))
 
 
 def _repeated_starts(ordered: str) -> Column:

@@ -7,7 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import benchmark_index, quality_rules, source_mixing, token_planes
+from marketlake.llm import (
+    benchmark_index,
+    quality_rules,
+    shingle_join,
+    source_mixing,
+    token_planes,
+)
 from marketlake.llm.text import read_table
 from marketlake.session import fresh_dir
 
@@ -22,6 +28,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose word shingles are nearly the same, as connected components."""
+    return shingle_join.near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "n_links")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of the quality rules for each document."""
     rows = quality_rules.ledger(read_table(spark, data_dir, "documents"))
