@@ -122,6 +122,32 @@ def _runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
                  * _powers(int(BASE_INVERSE), size)[first])
 
 
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes that start at each place of ``data``."""
+    hashes = []
+    for at in range(0, len(data) - length + 1, PIECE_BYTES - length):
+        piece = data[at:at + PIECE_BYTES]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[piece] * _powers(int(BASE), PIECE_BYTES)[:len(piece)], out=sums[1:])
+        count = min(len(piece) - length + 1, PIECE_BYTES - length)
+        hashes.append(mixed((sums[length:length + count] - sums[:count])
+                            * _powers(int(BASE_INVERSE), PIECE_BYTES)[:count]))
+    return np.concatenate(hashes)
+
+
+def packed_48(numbers: np.ndarray) -> bytes:
+    """48-bit numbers, all lowest bytes first, so that the even high bytes of sorted ones compress."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpacked_48(data: bytes) -> np.ndarray:
+    """The inverse of ``packed_48``."""
+    planes = np.frombuffer(data, np.uint8).reshape(6, -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :6] = planes.T
+    return numbers.view("<u8").reshape(-1)
+
+
 def byte_class(between: str) -> np.ndarray:
     """A table of the bytes that belong to words: all but the ASCII characters ``between`` them."""
     table = np.ones(256, bool)

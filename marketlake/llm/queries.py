@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     benchmark_index,
+    quality_grades,
     quality_rules,
+    repeated_passages,
     shingle_join,
     source_mixing,
+    text_models,
     token_planes,
+    toxicity,
 )
 from marketlake.llm.text import read_table
 from marketlake.session import fresh_dir
@@ -34,6 +38,15 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "n_links")
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents hold."""
+    left = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of the quality rules for each document."""
     rows = quality_rules.ledger(read_table(spark, data_dir, "documents"))
@@ -66,3 +79,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, and that it is toxic and of low quality as well."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", "toxic", ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int")
+        .alias("toxic_junk"))
+    found = toxicity.toxicity(
+        docs, text_models.labelled_texts(docs, labels), ("toxic", "toxic_junk"))
+    return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document: 0 for low quality, 1 for good but toxic, 2 for good."""
+    docs = read_table(spark, data_dir, "documents")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(
+        F.col("quality") == 1, 2)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    grades = quality_grades.expected_grades(docs, text_models.labelled_texts(docs, labels), 3)
+    return grades.withColumn("kept", F.col("expected_grade") >= 1)
