@@ -46,13 +46,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     # The least neighbour is below the node if it has any smaller neighbour.
     lows = links.groupBy("high").agg(F.min("low").alias("least"))
     joined = links.join(lows.withColumnRenamed("high", "node"), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every smaller neighbour of a node, and the node itself, go to the least of them."""
     lows = links.groupBy("high").agg(F.min("low").alias("least"))
     joined = links.join(lows, "high")
+    # Repeated links are dropped here, after both steps.
     moved = joined.filter(F.col("low") != F.col("least")).select(
         F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.unionByName(lows.withColumnRenamed("least", "low")).distinct()

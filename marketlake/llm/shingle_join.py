@@ -8,10 +8,13 @@ if it has fewer). Two documents link when their sets have a Jaccard similarity o
    are counted once, packed by hash range, and documents with too few shared ones are set aside.
    Within a block of documents a shingle is sent once, however many hold it.
 2. Documents with equal sets become one class.
-3. Classes with the same least shingle are mostly alike; they form groups of limited size. The
+3. Classes whose most common shingle is the same are mostly alike; they form groups of limited
+   size. The
    matrix holds for each shingle the groups that have it among the first shingles of a member
-   (enough of them that linked sets must meet there). Looking up a class's own first shingles
-   gives the groups that may hold a partner.
+   (enough of them that linked sets must meet there), and the sizes of those members. Looking up
+   a class's own first shingles gives the groups that may hold a partner of a fitting size.
+   Shingles that are common among the classes count as last, so passages shared by many
+   documents lead nowhere; any fixed order finds all links.
 4. A class is first compared with the union of such a group's shingles. Only if that overlap could
    reach the limit is the group opened and each member compared.
 
@@ -33,7 +36,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.hashing import BASE, SPACED_WORD_BYTES, Words, mixed, text_parts, word_hashes
+from marketlake.llm.hashing import (
+    BASE,
+    SPACED_WORD_BYTES,
+    Words,
+    mixed,
+    packed_48,
+    text_parts,
+    unpacked_48,
+    word_hashes,
+)
 from marketlake.llm.text import stored
 
 SHINGLE_WORDS = 5
@@ -43,6 +55,10 @@ RANGE_BYTES = 8_000_000
 GROUP_MEMBERS = 256
 GROUP_QUERIES = 4096
 SHARED_IN_BLOCK = 0xFFFF
+# Shingles found this often in a part of the classes are put last, the most common ones of all
+# parts up to this number, which is broadcast.
+COMMON_IN_PART = 4
+MOST_COMMON = 500_000
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +140,7 @@ def _packed_block(docs: pa.RecordBatch, block: int, ranges: int) -> pa.RecordBat
     limits = (np.arange(ranges + 1, dtype=object) << 48) // ranges
     cuts = np.searchsorted(tokens, np.array(limits.tolist(), np.uint64))
     parts = [r for r in range(ranges) if cuts[r] < cuts[r + 1]]
-    rows = [{"part": r, "block": block, "tokens": _to_bytes(tokens[cuts[r]:cuts[r + 1]]),
+    rows = [{"part": r, "block": block, "tokens": packed_48(tokens[cuts[r]:cuts[r + 1]]),
              "places": places[cuts[r]:cuts[r + 1]].tobytes()} for r in parts]
     rows.append({
         "part": -1 - block, "block": block, "doc_ids": docs.column(0).to_pylist(),
@@ -134,23 +150,11 @@ def _packed_block(docs: pa.RecordBatch, block: int, ranges: int) -> pa.RecordBat
     return pa.RecordBatch.from_pylist(rows, schema=ARROW_PACKED)
 
 
-def _to_bytes(tokens: np.ndarray) -> bytes:
-    """48-bit numbers, lowest bytes first, so that the even high bytes compress in the shuffle."""
-    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
-
-
-def _from_bytes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(6, -1)
-    tokens = np.zeros((planes.shape[1], 8), np.uint8)
-    tokens[:, :6] = planes.T
-    return tokens.view("<u8").reshape(-1)
-
-
 def _shared_places(rows: pa.Table) -> pa.Table:
     """In one hash range: the documents, by place in their block, of each shingle in two blocks."""
     if rows.column("part")[0].as_py() < 0:
         return rows
-    tokens = [_from_bytes(x.as_py()) for x in rows.column("tokens")]
+    tokens = [unpacked_48(x.as_py()) for x in rows.column("tokens")]
     places = [np.frombuffer(x.as_py(), "<u2") for x in rows.column("places")]
     counts = [len(x) for x in tokens]
     tokens = np.concatenate(tokens)
@@ -189,7 +193,7 @@ def _block_documents(rows: pa.Table) -> pa.Table:
 
 # Steps 2 and 3: classes of equal sets, groups of similar classes, and the matrix.
 
-CLASS_SCHEMA = "id long, documents long, first long, tokens binary"
+CLASS_SCHEMA = "id long, documents long, tokens binary"
 GROUP_SCHEMA = "group long, id long, documents long, tokens binary"
 
 
@@ -199,39 +203,83 @@ def _class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, bounds = shingle_sets(word_hashes(part.column(2), SPACED_WORD_BYTES))
             yield pa.RecordBatch.from_arrays([
                 part.column(0), part.column(1),
-                pa.array(tokens[bounds[:-1]].view(np.int64), pa.int64()),
                 pa.array([tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-            ], names=["id", "documents", "first", "tokens"])
+            ], names=["id", "documents", "tokens"])
 
 
-def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the groups: neighbours with the same least shingle, at most ``GROUP_MEMBERS``."""
-    group, members, before = TaskContext.get().partitionId() << 32, 0, None
-    for batch in batches:
-        groups = []
-        for first in batch.column(2).to_pylist():
-            if first != before or members == GROUP_MEMBERS:
-                group, members = group + 1, 0
-            before, members = first, members + 1
-            groups.append(group)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(groups, pa.int64()), batch.column(0), batch.column(1), batch.column(3)],
-            names=["group", "id", "documents", "tokens"])
-
-
-def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least shingles of each set, as many as it takes to meet every linked set there."""
+def _common_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        heads = []
-        for tokens in batch.column(2):
-            tokens = np.frombuffer(tokens.as_buffer(), np.int64)
-            heads.append(tokens[:len(tokens) - _least_overlap(len(tokens)) + 1])
-        sizes = [len(head) for head in heads]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate(heads), pa.int64()),
-            pa.array(np.repeat(batch.column(0).to_numpy(), sizes), pa.int64()),
-            pa.array(np.repeat(batch.column(1).to_numpy(), sizes), pa.int64()),
-        ], names=["token", "group", "id"])
+        if batch.num_rows:
+            tokens = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            tokens, counts = np.unique(tokens, return_counts=True)
+            common = counts >= COMMON_IN_PART
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens[common]), pa.array(counts[common])], names=["token", "sets"])
+
+
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """The most common shingles among ``sets``, ascending, each with a count."""
+    common = sets.select("tokens").mapInArrow(_common_in_part, "token long, sets long").groupBy(
+        "token").agg(F.sum("sets").alias("sets")).orderBy(F.desc("sets"), "token").limit(MOST_COMMON)
+    common = np.array(common.collect(), np.int64).reshape(-1, 2)
+    return common[np.argsort(common[:, 0])]
+
+
+def _frequency(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """How often each token occurs, as far as it is common; else 0."""
+    if not len(common):
+        return np.zeros(len(tokens), np.int64)
+    at = np.minimum(np.searchsorted(common[:, 0], tokens), len(common) - 1)
+    return np.where(common[at, 0] == tokens, common[at, 1], 0)
+
+
+def _groups(sets: DataFrame, common) -> DataFrame:
+    """``sets`` in groups of similar ones: neighbours by their most common shingle."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for tokens in batch.column(2):
+                tokens = np.frombuffer(tokens.as_buffer(), np.int64)
+                keys.append(tokens[np.argmax(_frequency(tokens, common.value))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), *batch.columns], names=["key", *batch.schema.names])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, members, before = TaskContext.get().partitionId() << 32, 0, None
+        for batch in batches:
+            groups = []
+            for key in batch.column(0).to_pylist():
+                if key != before or members == GROUP_MEMBERS:
+                    group, members = group + 1, 0
+                before, members = key, members + 1
+                groups.append(group)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups, pa.int64()), *batch.columns[1:]],
+                names=["group", "id", "documents", "tokens"])
+
+    in_order = sets.mapInArrow(keyed, "key long, " + CLASS_SCHEMA).repartitionByRange(
+        "key", "id").sortWithinPartitions("key", "id")
+    return stored(in_order.mapInArrow(numbered, GROUP_SCHEMA), "shingle-groups")
+
+
+def _first_shingles(groups: DataFrame, common) -> DataFrame:
+    """The first shingles of each set, as many as it takes to meet every linked set there."""
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for tokens in batch.column(2):
+                tokens = np.frombuffer(tokens.as_buffer(), np.int64)
+                order = np.lexsort((tokens, _frequency(tokens, common.value)))
+                found.append(tokens[order][:len(tokens) - _least_overlap(len(tokens)) + 1])
+            sizes = [len(x) for x in found]
+            own = [np.repeat(batch.column(column).to_numpy(), sizes) for column in (0, 1)]
+            size = np.repeat([len(x.as_buffer()) // 8 for x in batch.column(2)], sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found)), *map(pa.array, own), pa.array(size)],
+                names=["token", "group", "id", "size"])
+
+    return stored(groups.select("group", "id", "tokens").mapInArrow(
+        heads, "token long, group long, id long, size long"), "shingle-heads")
 
 
 def _least_overlap(size):
@@ -317,16 +365,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         classes.select("id", "documents"), "id").dropDuplicates(["id"])
     sets = texts.select("id", "documents", "text").mapInArrow(_class_sets, CLASS_SCHEMA)
     sets = stored(sets, "shingle-sets")
-    groups = stored(
-        sets.repartitionByRange("first", "id").sortWithinPartitions("first", "id")
-        .mapInArrow(_in_groups, GROUP_SCHEMA), "shingle-groups")
-
-    heads = stored(groups.select("group", "id", "tokens").mapInArrow(
-        _first_shingles, "token long, group long, id long"), "shingle-heads")
-    matrix = heads.select("token", "group").distinct()
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(sets))
+    groups = _groups(sets, common)
+    heads = _first_shingles(groups, common)
+    matrix = heads.groupBy("token", "group").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    fits = ((100 * F.col("largest") >= LEAST_PERCENT * F.col("size"))
+            & (100 * F.col("size") >= LEAST_PERCENT * F.col("smallest")))
     lookups = stored(
-        heads.select("token", "id").join(matrix, "token").select("group", "id").distinct(),
-        "shingle-lookups")
+        heads.select("token", "id", "size").join(matrix, "token").filter(fits)
+        .select("group", "id").distinct(), "shingle-lookups")
     # A group whose only visitor is its only member has no link. Many visitors come in shares.
     visited = lookups.groupBy("group").agg(F.count("*").alias("visitors")).filter("visitors > 1")
     shares = visited.select("group", F.ceil(F.col("visitors") / GROUP_QUERIES).alias("shares"))
