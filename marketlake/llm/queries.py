@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     benchmark_index,
+    license_scan,
     quality_grades,
     quality_rules,
     repeated_passages,
@@ -32,6 +33,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in the documents, with what their wording adds or leaves out."""
+    return license_scan.license_notices(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose word shingles are nearly the same, as connected components."""
     return shingle_join.near_duplicates(read_table(spark, data_dir, "documents")).select(

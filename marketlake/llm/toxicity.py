@@ -24,11 +24,6 @@ from marketlake.llm.text import stored
 from marketlake.llm.text_models import with_features
 
 FOLDS = 3
-# A sparse penalty: a few telling terms count, the many chance ones of long texts do not.
-TRAINER = LogisticRegression(
-    featuresCol="inputs", labelCol="label", maxIter=40, regParam=0.002, elasticNetParam=1.0,
-    standardization=False, rawPredictionCol="raw", predictionCol="predicted",
-    probabilityCol="probabilities")
 
 
 @dataclass(frozen=True)
@@ -39,6 +34,14 @@ class Chain:
     models: tuple[LogisticRegressionModel, ...]
 
 
+def _trained(rows: DataFrame) -> LogisticRegressionModel:
+    # A sparse penalty: a few telling terms count, the many chance ones of long texts do not.
+    return LogisticRegression(
+        featuresCol="inputs", labelCol="label", maxIter=40, regParam=0.002, elasticNetParam=1.0,
+        standardization=False, rawPredictionCol="raw", predictionCol="predicted",
+        probabilityCol="probabilities").fit(rows)
+
+
 def _inputs(rows: DataFrame, earlier: tuple[str, ...]) -> DataFrame:
     columns = ["features", *(f"p_{category}" for category in earlier)]
     return VectorAssembler(inputCols=columns, outputCol="inputs").transform(rows)
@@ -58,12 +61,12 @@ def fit(labelled: DataFrame, categories: tuple[str, ...]) -> Chain:
     for place, category in enumerate(categories):
         known = _inputs(rows, categories[:place]).withColumn("label", F.col(category).cast("double"))
         train = known.filter(F.col("label").isNotNull())
-        models.append(TRAINER.fit(train))
+        models.append(_trained(train))
         if place + 1 < len(categories):
             held_out = None
             for part in range(FOLDS):
                 others = train.filter(F.col("fold") != part)
-                model = models[-1] if others.isEmpty() else TRAINER.fit(others)
+                model = models[-1] if others.isEmpty() else _trained(others)
                 scored = _scored(known.filter(F.col("fold") == part), model, category)
                 held_out = scored if held_out is None else held_out.unionByName(scored)
             rows = stored(held_out.drop("label"), "toxicity-held-out")
