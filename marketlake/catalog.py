@@ -269,6 +269,21 @@ def seller_handoff_breaches(spark, data_dir):
     return insights.seller_handoff_breaches(c.orders, c.order_items)
 
 
+def seller_delivery_promise(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.seller_delivery_promise(lay.clean.orders, lay.clean.order_items, lay.delivered)
+
+
+def customer_rfm_segments(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.customer_rfm_segments(lay.delivered, lay.clean.customers, lay.clean.orders)
+
+
+def category_price_bands(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return insights.category_price_bands(lay.delivered, lay.clean.order_items, lay.clean.products)
+
+
 def route_late_rate(spark, data_dir):
     lay = layers(spark, data_dir)
     c = lay.clean

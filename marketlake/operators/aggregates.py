@@ -21,8 +21,8 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000
     2. A Greenwald-Khanna summary per measure (``percentile_approx``, rank error at most
        ``n / accuracy``) gives a low and a high bound whose ranks lie safely below and above the
        middle, so the middle value or values are inside ``[low, high]``.
-    3. The number of values below ``low`` is an ordinary aggregate; only the values inside the
-       band, at most a few ``n / accuracy`` of them, are ranked with a window.
+    3. All values below ``low`` become one row with their count, all above ``high`` another; the
+       values inside the band, at most a few ``n / accuracy``, are ranked between them.
     """
     spark = df.sparkSession
     long = df.select(
@@ -41,25 +41,28 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000
             "value", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy
         ).alias("b")
     ).select("measure", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    counts = long.groupBy("measure", "value").count().join(F.broadcast(bounds), "measure")
-    below = F.col("value") < F.col("lo")
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    totals = counts.groupBy("measure").agg(
-        F.sum("count").alias("n"), F.coalesce(F.sum(F.when(below, F.col("count"))), F.lit(0)).alias("below")
-    )
-    running = Window.partitionBy("measure").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    # The bounds are used once: a recomputed summary may differ a little, and one set of bounds
+    # must decide both what lies below the band and what is in it.
+    side = F.when(F.col("value") < F.col("lo"), -1).when(F.col("value") > F.col("hi"), 1).otherwise(0)
     band = (
-        counts.where(inside)
-        .join(F.broadcast(totals), "measure")
-        .withColumn("upto", F.col("below") + F.sum("count").over(running))
-        .withColumn("k_lo", F.floor((F.col("n") + 1) / 2))
-        .withColumn("k_hi", F.floor(F.col("n") / 2) + 1)
+        long.groupBy("measure", "value").count().join(F.broadcast(bounds), "measure")
+        .withColumn("side", side)
+        .groupBy("measure", "side", F.when(F.col("side") == 0, F.col("value")).alias("value"))
+        .agg(F.sum("count").alias("count"))
     )
-    medians = band.groupBy("measure").agg(
-        F.min(F.when(F.col("upto") >= F.col("k_lo"), F.col("value"))).alias("lo"),
-        F.min(F.when(F.col("upto") >= F.col("k_hi"), F.col("value"))).alias("hi"),
+    measure = Window.partitionBy("measure")
+    running = measure.orderBy("side", "value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = band.select(
+        "measure", "side", "value", F.sum("count").over(measure).alias("n"),
+        F.sum("count").over(running).alias("upto"),
+    )
+    in_band = F.col("side") == 0
+    medians = ranked.groupBy("measure").agg(
+        F.min(F.when(in_band & (F.col("upto") >= F.floor((F.col("n") + 1) / 2)), F.col("value")))
+        .alias("lo"),
+        F.min(F.when(in_band & (F.col("upto") >= F.floor(F.col("n") / 2) + 1), F.col("value")))
+        .alias("hi"),
         F.first("n").alias("non_null"),
     )
     names = F.array(*[F.lit(c) for c in columns])
@@ -78,20 +81,15 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 100_000
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of each column with that column's exact median over all rows of ``df``.
 
-    The medians are pivoted into one row attached as a scalar, so the fill is a map-side projection.
+    The medians are pivoted into one row and read as scalars, so the fill is a map-side projection
+    that disappears, medians and all, from queries that use none of the columns.
     """
     med = exact_medians(df, columns)
     wide = med.agg(
-        *[F.first(F.when(F.col("measure") == c, F.col("median")), True).alias(f"__med_{c}")
-          for c in columns]
-    )
-    joined = with_one_row(df, wide)
-    return joined.select(
-        *[
-            F.coalesce(F.col(c), F.col(f"__med_{c}")).alias(c) if c in columns else F.col(c)
-            for c in df.columns
-        ]
+        *[F.first(F.when(F.col("measure") == c, F.col("median")), True).alias(c) for c in columns]
     )
+    medians = wide.select(F.struct(*columns)).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), medians.getField(c)) for c in columns})
 
 
 def latest_per_key(
@@ -113,12 +111,12 @@ def latest_per_key(
 def share_of_total(df: DataFrame, value: str, out: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = 100 * value / total of ``value`` (per ``within`` groups, or overall).
 
-    The overall total is a one-row aggregate attached as a scalar; group totals are joined on
-    the group keys. Either way no window runs over all rows in one partition.
+    The overall total is a one-row aggregate attached as a scalar; group totals are a window over
+    the rows of each group, so ``df`` is computed once. Either way no window runs over all rows in
+    one partition.
     """
     if within:
-        totals = df.groupBy(*within).agg(F.sum(value).alias("__total"))
-        joined = df.join(totals, list(within), "left")
+        joined = df.withColumn("__total", F.sum(value).over(Window.partitionBy(*within)))
     else:
         joined = with_one_row(df, df.agg(F.sum(value).alias("__total")))
     return joined.withColumn(
@@ -160,17 +158,3 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
             F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
         )
     )
-
-
-def row_count_audit(tables: Mapping[str, DataFrame], name_col: str = "table_name") -> DataFrame:
-    """Row count of each named table, one row per table, in the given order."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(name_col), F.col("row_count").cast("long")
-        )
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -2,8 +2,10 @@
 
 Steps keep a fixed order because it changes results: orders lose unapproved rows before the
 status split; product medians are taken after the category join and before deduplication;
-cancelled orders are kept with all their repeats. Deduplication is always on whole rows, never
-on a key, so an order sent twice with different values keeps both versions.
+cancelled orders are kept with all their repeats. Orders, reviews and customers are deduplicated on
+whole rows, so an order sent twice with different values keeps both versions. Items, payments,
+products and sellers are deduplicated by key: rows with equal keys are copies there, and columns
+that a query does not use are then neither read nor shuffled.
 """
 
 from __future__ import annotations
@@ -21,11 +23,6 @@ from marketlake.schemas import PRODUCT_MEASURES
 # Order statuses that remove an order from the clean orders (matched exactly).
 REMOVED_STATUSES = ["canceled", "unavailable"]
 
-ORDER_ADDED_COLUMNS = [
-    "is_delivered", "is_late", "delivery_delay_days", "purchase_year", "purchase_month",
-    "purchase_month_name", "purchase_dayofweek", "purchase_hour", "purchase_quarter",
-]
-
 
 def _approved_with_flags(orders: DataFrame) -> DataFrame:
     """Approved raw orders with delivery flags and purchase-time parts."""
@@ -59,7 +56,8 @@ def clean_order_rows(orders: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Approved orders, enriched, without cancelled or unavailable ones, one copy of each row."""
-    return clean_order_rows(orders).distinct()
+    # Equal rows share their order, so one shuffle serves this step and the joins by order.
+    return clean_order_rows(orders).repartition("order_id").distinct()
 
 
 def cancelled_orders(orders: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def clean_products(products: DataFrame, category_names: DataFrame) -> DataFrame:
     filled = impute_median(named, PRODUCT_MEASURES)
     return filled.select(
         "product_id", "product_category_name", *PRODUCT_MEASURES, "product_category_name_english"
-    ).distinct()
+    ).dropDuplicates(["product_id"])
 
 
 def clean_review_rows(reviews: DataFrame) -> DataFrame:
@@ -106,7 +104,8 @@ def clean_item_rows(items: DataFrame) -> DataFrame:
 
 def clean_order_items(items: DataFrame) -> DataFrame:
     """Items with a positive price and their total with freight, one copy of each row."""
-    return clean_item_rows(items).distinct()
+    return clean_item_rows(items).repartition("order_id").dropDuplicates(
+        ["order_id", "order_item_id"])
 
 
 def clean_payment_rows(payments: DataFrame) -> DataFrame:
@@ -117,7 +116,8 @@ def clean_payment_rows(payments: DataFrame) -> DataFrame:
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """Payments without the ``not_defined`` type and with a positive value, one copy each."""
-    return clean_payment_rows(payments).distinct()
+    return clean_payment_rows(payments).repartition("order_id").dropDuplicates(
+        ["order_id", "payment_sequential"])
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Sellers with exact duplicate rows removed; text is left as sent."""
-    return sellers.distinct()
+    return sellers.dropDuplicates(["seller_id"])
 
 
 @dataclass(frozen=True)

@@ -271,6 +271,41 @@ def seller_handoff_breaches(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def seller_delivery_promise(
+    orders: DataFrame, items: DataFrame, delivered: DataFrame
+) -> DataFrame:
+    """Per seller: share of items handed over in time and of orders delivered in time.
+
+    Late orders are split by cause: the seller's, if any of its items in the order reached the
+    carrier after its shipping limit, and otherwise the carrier's.
+    """
+    sold = items.where(F.col("seller_id").isNotNull())
+    # Any item late means that the earliest limit was missed, so one row per order is enough.
+    per_order = sold.groupBy("order_id", "seller_id").agg(F.min("shipping_limit_date").alias("limit"))
+    arrived = per_order.join(
+        delivered.select("order_id", "is_late", "order_delivered_carrier_date"), "order_id"
+    ).withColumn("missed", F.coalesce(F.col("limit") < F.col("order_delivered_carrier_date"), F.lit(False)))
+    by_order = arrived.groupBy("seller_id").agg(
+        rows_count().alias("orders"), F.count_if(~F.col("is_late")).alias("on_time"),
+        F.count_if(F.col("is_late") & F.col("missed")).alias("late_by_seller"),
+        F.count_if(F.col("is_late") & ~F.col("missed")).alias("late_by_carrier"),
+    )
+    handed = seller_handoff_breaches(orders, items).drop("breach_pct")
+    joined = (
+        per_order.select("seller_id").distinct()
+        .join(handed, "seller_id", "left").join(by_order, "seller_id", "left")
+    )
+    counts = ["items", "breached", "orders", "on_time", "late_by_seller", "late_by_carrier"]
+    return joined.withColumns(
+        {name: F.coalesce(name, F.lit(0)).cast("long") for name in counts}
+    ).select(
+        "seller_id", "items",
+        X.percentage(F.col("items") - F.col("breached"), "items").alias("handed_on_time_pct"),
+        "orders", X.percentage("on_time", "orders").alias("delivered_on_time_pct"),
+        "late_by_seller", "late_by_carrier",
+    )
+
+
 def route_late_rate(
     delivered: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
@@ -464,6 +499,27 @@ def monthly_category_revenue(
     )
 
 
+# Lower bound, included, and name of each price band.
+PRICE_BANDS = ((0, "0-25"), (25, "25-50"), (50, "50-100"), (100, "100-200"), (200, "200-500"),
+               (500, "500+"))
+
+
+def category_price_bands(delivered: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered items and revenue per English category and price band."""
+    band = F.lit(None).cast("string")
+    for lower, name in PRICE_BANDS:
+        band = F.when(F.col("price") >= lower, name).otherwise(band)
+    # Items are summed per product and band first, so a popular product is one row in the join.
+    per_product = delivered_items(items, delivered).groupBy(
+        "product_id", band.alias("price_band")
+    ).agg(rows_count().alias("items"), F.sum("price").alias("revenue"))
+    named = per_product.join(
+        products.select("product_id", "product_category_name_english"), "product_id")
+    bands = named.groupBy("product_category_name_english", "price_band").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    return share_of_total(bands, "revenue", "revenue_share_pct", ["product_category_name_english"])
+
+
 def category_revenue_growth(monthly_categories: DataFrame) -> DataFrame:
     """Year-over-year change of each category's delivered item revenue."""
     yearly = monthly_categories.groupBy(
@@ -605,6 +661,40 @@ def customer_value_summary(delivered: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def customer_rfm_segments(
+    delivered: DataFrame, customers: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """Recency, frequency and money of each buyer, scored 1 to 5, with a segment for campaigns."""
+    newest = orders.agg(F.max("order_purchase_timestamp").alias("newest"))
+    buyers = with_one_row(customer_value_summary(delivered, customers), newest).select(
+        "customer_unique_id", X.floor_day_diff("last_purchase", "newest").alias("recency_days"),
+        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"),
+    )
+    scored = _scored(buyers, "recency_days", F.desc_nulls_first("recency_days"), "recency_score")
+    scored = _scored(scored, "frequency", F.asc("frequency"), "frequency_score")
+    scored = _scored(scored, "monetary", F.asc("monetary"), "monetary_score")
+    recent, frequent = F.col("recency_score") >= 4, F.col("frequency_score") >= 4
+    return scored.withColumn(
+        "segment",
+        F.when(recent & frequent, "champion").when(frequent, "at_risk").when(recent, "recent")
+        .when(F.col("monetary_score") >= 4, "win_back").otherwise("lost"),
+    )
+
+
+def _scored(buyers: DataFrame, column: str, worst_first, score: str) -> DataFrame:
+    """Add ``score``: 1 plus the number of fifths of all buyers that have a worse ``column``.
+
+    Buyers are counted per value first. Days, order counts and cents have few distinct values, so
+    the running total is over a small table.
+    """
+    worse = Window.orderBy(worst_first).rowsBetween(Window.unboundedPreceding, -1)
+    fifths = 5 * F.coalesce(F.sum("count").over(worse), F.lit(0)) / F.sum("count").over(
+        Window.partitionBy())
+    values = buyers.groupBy(column).count().select(
+        F.col(column).alias("value"), (1 + F.floor(fifths)).cast("int").alias(score))
+    return buyers.join(values, F.col(column).eqNullSafe(F.col("value"))).drop("value")
+
+
 def payment_reconciliation(items: DataFrame, payments: DataFrame, tolerance: float = 0.01):
     """Orders whose clean payments differ from their clean items plus freight by more than
     ``tolerance``. Both sides are reduced to one row per order before the full outer join."""

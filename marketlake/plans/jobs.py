@@ -114,19 +114,17 @@ def star_schema(clean: CleanTables) -> dict[str, DataFrame]:
 
 
 def load_star_schema(spark: SparkSession, clean: CleanTables, target: Target) -> DataFrame:
-    """Load the star schema into ``target``: the six dimensions (concurrently), then the fact.
+    """Load the star schema into ``target``: the six dimensions in order, then the fact.
 
     Each table inserts only rows whose key is absent, so existing rows win and a second run
     inserts nothing. Returns ``(table_name, rows_offered, rows_inserted)``.
     """
     tables = star_schema(clean)
 
-    def load(name):
-        return insert_if_absent(spark, tables[name], target, name, WAREHOUSE_KEYS[name])
-
-    dimensions = [n for n in WAREHOUSE_ORDER if n != "fact_orders"]
-    counts = run_concurrently([lambda n=n: load(n) for n in dimensions]) + [load("fact_orders")]
-    rows = [(name, offered, inserted) for name, (offered, inserted) in zip(WAREHOUSE_ORDER, counts)]
+    rows = [
+        (name, *insert_if_absent(spark, tables[name], target, name, WAREHOUSE_KEYS[name]))
+        for name in WAREHOUSE_ORDER
+    ]
     return _report(spark, rows, ["table_name", "rows_offered", "rows_inserted"])
 
 

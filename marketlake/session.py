@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -56,8 +57,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir``, which a cluster points at shared storage. Only when the
-    session has none (a local run) is a fresh local folder made and registered.
+    Taken from ``spark.checkpoint.dir``, which a cluster points at shared storage. A session without
+    it gets a fresh local folder if it runs in one process. On a cluster, whose executors do not see
+    each other's disks, it gets a folder in the home folder of the default file system if that is
+    shared, and an error otherwise.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -65,10 +68,22 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/")) if "/" in current else current
-    local = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="run-")
+    else:
+        folder = _shared_home(spark) + "/marketlake-work"
+    spark.sparkContext.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
+def _shared_home(spark: SparkSession) -> str:
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getUri().getScheme() == "file":
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return fs.getHomeDirectory().toString()
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -8,11 +8,6 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
-# The writer leaves a null as an empty unquoted field and writes an empty string as "". On read,
-# an unquoted empty field yields the null marker, which becomes null, while "" stays an empty
-# string. The marker is a NUL character, which text fields do not hold.
-READ_NULL_MARKER = "\u0000"
-
 
 def _text_options(multiline: bool) -> dict:
     return {
@@ -34,21 +29,20 @@ def read_csv(
     Every field is read as text first, because Spark binds a supplied CSV schema by position; the
     typed columns are then cast by name, so a file with its columns in another order still reads
     correctly. ``multiline`` keeps quoted line breaks inside one row; it makes each file a single
-    split, so use it only for tables with free text.
+    split, so use it only for tables with free text. Empty fields, quoted or not, are null.
     """
-    raw = spark.read.options(
-        **_text_options(multiline), inferSchema="false", nullValue=READ_NULL_MARKER
-    ).csv(path)
+    raw = spark.read.options(**_text_options(multiline), inferSchema="false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name)
+                        for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, multiline: bool = True) -> None:
     """Overwrite ``path`` with a folder of headed CSV parts.
 
-    Commas, quotes and line breaks are quoted with doubled inner quotes, spaces are never trimmed
-    nulls become empty fields and empty strings become "".
+    Commas, quotes and line breaks are quoted with doubled inner quotes and spaces are never
+    trimmed. Nulls and empty strings both read back as null.
     """
     df.write.mode("overwrite").options(**_text_options(multiline)).csv(path)

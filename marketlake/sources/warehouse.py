@@ -47,6 +47,21 @@ class ParquetTarget(Target):
         df.write.mode("append").parquet(self.path(table))
 
 
+# SQL states by which databases report that a table does not exist.
+ABSENT_TABLE_STATES = {"42P01", "42S02", "42X05"}
+
+
+def _names_absent_table(spark: SparkSession, error: Exception) -> bool:
+    """Whether the database itself said that the table is absent; a lost connection is not that."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    sql_error = spark.sparkContext._jvm.java.lang.Class.forName("java.sql.SQLException")
+    while cause is not None:
+        if sql_error.isInstance(cause):
+            return cause.getSQLState() in ABSENT_TABLE_STATES
+        cause = cause.getCause()
+    return False
+
+
 @dataclass(frozen=True)
 class JdbcTarget(Target):
     """Warehouse tables in a database reached over JDBC (for example PostgreSQL).
@@ -71,9 +86,8 @@ class JdbcTarget(Target):
                     self.url, table, predicates=list(predicates), properties=self.properties
                 )
             return spark.read.jdbc(self.url, table, properties=self.properties)
-        except Exception as err:
-            text = str(err).lower()
-            if "does not exist" in text or "not found" in text or "no such table" in text:
+        except Exception as error:
+            if _names_absent_table(spark, error):
                 return spark.createDataFrame([], like.schema)
             raise
 
@@ -83,8 +97,16 @@ class JdbcTarget(Target):
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key value of the batch; which of several rows is kept is left open."""
-    return df.dropDuplicates(list(keys))
+    """One row for each key value, with the number of its ``copies``.
+
+    Of several rows with a key, the least by the other columns stays, so every run keeps the same.
+    """
+    others = [name for name in df.columns if name not in keys]
+    kept = df.groupBy(*keys).agg(
+        F.min(F.struct(*others, F.lit(1).alias("copy"))).alias("kept"), F.count("*").alias("copies"))
+    return kept.select(
+        *[F.col(name) if name in keys else F.col("kept").getField(name).alias(name)
+          for name in df.columns], "copies")
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -101,14 +123,15 @@ def insert_if_absent(
 ) -> tuple[int, int]:
     """Insert the rows of ``rows`` whose key is absent from ``target.table``.
 
-    Returns ``(rows_offered, rows_inserted)``. Both counts are taken while the data is written,
-    by observation, so the input is read once for the insert and once for the offered count.
+    Returns ``(rows_offered, rows_inserted)``. Both are counted in the writing stage, after the
+    last shuffle, so a recomputed stage counts nothing twice.
     """
-    offered = Observation(f"offered_{table}")
-    inserted = Observation(f"inserted_{table}")
-    batch = rows.observe(offered, F.count(F.lit(1)).alias("n"))
-    candidates = one_row_per_key(batch, keys)
-    existing = target.read(spark, table, rows).select(*keys)
-    absent = candidates.join(existing, _key_match(candidates, existing, keys), "left_anti")
-    target.append(absent.observe(inserted, F.count(F.lit(1)).alias("n")), table)
-    return int(offered.get.get("n", 0)), int(inserted.get.get("n", 0))
+    counts = Observation(f"load_{table}")
+    candidates = one_row_per_key(rows, keys)
+    existing = target.read(spark, table, rows).select(*keys).withColumn("present", F.lit(True))
+    matched = candidates.join(existing, _key_match(candidates, existing, keys), "left").select(
+        *[candidates[name] for name in candidates.columns], "present")
+    counted = matched.observe(
+        counts, F.sum("copies").alias("offered"), F.count_if(F.col("present").isNull()).alias("inserted"))
+    target.append(counted.filter(F.col("present").isNull()).select(*rows.columns), table)
+    return int(counts.get.get("offered") or 0), int(counts.get.get("inserted") or 0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from marketlake import catalog
 from marketlake.plans import jobs
 from marketlake.plans.cleaning import CLEAN_TABLE_NAMES
@@ -39,6 +41,9 @@ def test_clean_tables_round_trip_through_csv(spark, data_root, scratch):
     assert [r.table_name for r in report] == list(CLEAN_TABLE_NAMES.values())
     for key, name in CLEAN_TABLE_NAMES.items():
         table = getattr(clean, key)
+        # An empty string and a null are the same in the files.
+        table = table.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else c
+                               for c, kind in table.dtypes])
         back = csv.read_csv(spark, os.path.join(out, name), table.schema, multiline=True)
         assert table.exceptAll(back).isEmpty() and back.exceptAll(table).isEmpty(), name
 

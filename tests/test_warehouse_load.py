@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from marketlake import catalog
 from marketlake.plans import jobs
-from marketlake.sources.warehouse import ParquetTarget, insert_if_absent
+from marketlake.sources.warehouse import ParquetTarget, Target, insert_if_absent
 
 
 def test_insert_if_absent_is_idempotent(spark, scratch):
@@ -51,3 +53,30 @@ def test_star_schema_load_twice_inserts_nothing_new(spark, data_root, scratch):
     assert fact.count() == fact.select("order_id").distinct().count()
     assert first["fact_orders"].rows_inserted == catalog.fact_orders(
         spark, extract).select("order_id").distinct().count()
+
+
+def test_failed_read_appends_nothing(spark):
+    class Unreachable(Target):
+        appended = []
+
+        def read(self, spark, table, like):
+            raise OSError("host not found")
+
+        def append(self, df, table):
+            self.appended.append(table)
+
+    target = Unreachable()
+    rows = spark.createDataFrame([(1, "a")], "id long, name string")
+    with pytest.raises(OSError):
+        insert_if_absent(spark, rows, target, "t", ["id"])
+    assert target.appended == []
+
+
+def test_same_row_of_a_key_survives_every_run(spark, scratch):
+    rows = [(1, "b", 2), (1, "a", 3), (1, "a", 3), (2, None, 1), (2, "x", 1)]
+    for run, given in enumerate([rows, rows[::-1]]):
+        target = ParquetTarget(f"{scratch}/{run}")
+        batch = spark.createDataFrame(given, "id long, name string, n long").repartition(3)
+        assert insert_if_absent(spark, batch, target, "t", ["id"]) == (5, 2)
+        found = spark.read.parquet(target.path("t")).orderBy("id").collect()
+        assert [tuple(row) for row in found] == [(1, "a", 3), (2, None, 1)]
