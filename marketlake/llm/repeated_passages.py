@@ -30,16 +30,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.hashing import packed_48, rolling_hashes, text_bytes, text_parts, unpacked_48
+from marketlake.llm.hashing import (
+    mixed,
+    packed_48,
+    rolling_hashes,
+    text_bytes,
+    text_parts,
+    unpacked_48,
+)
 from marketlake.llm.text import stored
 
 LENGTH = 50
 ANCHOR = 26
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 RANGE_BYTES = 8_000_000
 # Size of the bitmap of repeated anchors: 32 MB.
 MARKS = 1 << 28
-SORTED_AT_ONCE = 1_000_000
+SORTED_AT_ONCE = 400_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -75,7 +82,8 @@ class Stretches:
         self.starts = np.flatnonzero(opens)
         self.windows = np.flatnonzero(closes) + 1 - self.starts
         self.docs = np.searchsorted(self.bounds, self.starts, "right") - 1
-        self.anchors = pieces[at[self.starts]] >> np.uint64(16)
+        # Least hashes are all small; mixed once more they fill the ranges evenly.
+        self.anchors = mixed(pieces[at[self.starts]] + np.uint64(1)) >> np.uint64(16)
 
     def choose(self, chosen: np.ndarray) -> None:
         """Keep only some stretches."""
@@ -261,7 +269,7 @@ def _block_spans(rows: pa.Table) -> pa.Table:
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > ends[:-1]) | (docs[1:] != docs[:-1])
     first = np.flatnonzero(opens)
-    last = np.r_[first[1:], len(starts)] - 1
+    last = np.r_[first[1:], len(starts)][:len(first)] - 1
     result: dict[int, list] = {}
     for doc, start, end in zip(docs[first].tolist(), starts[first].tolist(), ends[last].tolist()):
         base = int(bounds[doc])
