@@ -2,79 +2,70 @@
 
 A cumulative-link model: one weight per text feature, shared by all grades, and one threshold
 between each grade and the next. The chance that a document's grade is above ``k`` is the logistic
-function of its score less threshold ``k``. Each labelled document becomes one yes-or-no row per
-threshold ("is the grade above k?") with the threshold marked among the inputs, and one logistic
-regression over all rows gives the weights and the thresholds together.
+function of its score less threshold ``k``. Each labelled document is asked one question per
+threshold ("is the grade above k?"), with the threshold marked among the inputs, and one logistic
+regression over all questions gives the weights and the thresholds together.
 
-The result is the expected grade and the chance of the highest ones, by which documents can be
-selected. Null and empty texts are scored by their missing terms. Without any labelled rows the
+The result is the expected grade and the chance of the highest one, by which documents can be
+selected. Null and empty texts are scored by their measures alone. Without any labelled rows the
 results are null.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.text import stored, words
-from marketlake.llm.text_models import with_features
+from marketlake.llm.hashing import text_parts
+from marketlake.llm.text_models import (
+    PART_BYTES,
+    Features,
+    features,
+    fit_logistic,
+    logistic,
+    training_rows,
+)
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with the inputs of the score: terms, length and the share of distinct words."""
-    found = words(F.col("text"))
-    return with_features(docs.withColumns({
-        "length": F.log1p(F.size(found)) / 10,
-        "variety": F.size(F.array_distinct(found)) / F.greatest(F.size(found), F.lit(1)),
-    })).drop("text")
-
-
-def _questions(rows: DataFrame, threshold: int, grades: int) -> DataFrame:
-    """``rows`` with the inputs that ask whether the grade is above ``threshold``."""
-    marks = {f"at_{k}": F.lit(float(k == threshold)) for k in range(grades - 1)}
-    return VectorAssembler(
-        inputCols=["features", "length", "variety", *marks], outputCol="inputs",
-    ).transform(rows.withColumns(marks)).drop(*marks)
-
-
-def fit(labelled: DataFrame, grades: int) -> LogisticRegressionModel:
-    """Train on ``labelled``: ``text`` and ``grade`` from 0 to ``grades - 1``."""
-    rows = stored(_measured(labelled.filter(F.col("grade").isNotNull())), "graded")
-    questions = None
-    for threshold in range(grades - 1):
-        asked = _questions(rows, threshold, grades).select(
-            "inputs", (F.col("grade") > threshold).cast("double").alias("label"))
-        questions = asked if questions is None else questions.unionByName(asked)
-    return LogisticRegression(
-        featuresCol="inputs", labelCol="label", maxIter=60, regParam=0.0005, elasticNetParam=1.0,
-        standardization=False).fit(questions)
+def fit(labelled: DataFrame, grades: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The shared weights and, per grade but the highest, what to add to the score."""
+    given, _, truth = training_rows(labelled.filter(F.col("grade").isNotNull()), ["grade"])
+    if not len(truth):
+        return None
+    steps = grades - 1
+    sizes = np.tile(np.diff(given.bounds), steps)
+    questions = Features(np.tile(given.columns, steps), np.concatenate([[0], np.cumsum(sizes)]))
+    marks = np.repeat(np.eye(steps), len(truth), axis=0)
+    above = np.concatenate([truth[:, 0] > step for step in range(steps)]).astype(float)
+    model = fit_logistic(questions, marks, above, np.arange(len(above)))
+    # A higher grade is never more likely than a lower one.
+    return model.words, np.minimum.accumulate(model.further[:-1] + model.further[-1])
 
 
 def expected_grades(docs: DataFrame, labelled: DataFrame, grades: int) -> DataFrame:
     """Per document: ``doc_id``, ``expected_grade`` and ``p_top``, the chance of the top grade.
 
-    ``labelled`` has ``text`` and ``grade``, a whole number from 0 to ``grades - 1``.
+    ``labelled`` has ``doc_id``, ``text`` and ``grade``, a whole number from 0 to ``grades - 1``.
     """
-    if labelled.filter(F.col("grade").isNotNull()).isEmpty():
+    fitted = fit(labelled, grades)
+    if fitted is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("expected_grade"),
                            F.lit(None).cast("double").alias("p_top"))
-    model = fit(labelled, grades)
-    # The thresholds enter the score after the shared weights, so one pass over a text serves all:
-    # the log odds of the first question differ from those of another by the thresholds alone.
-    thresholds = model.coefficients.toArray()[1 - grades:]
-    # A higher grade is never more likely than a lower one.
-    steps = np.minimum.accumulate(thresholds) - thresholds[0]
-    scored = model.transform(_questions(_measured(docs.select("doc_id", "text")), 0, grades))
-    first = vector_to_array("rawPrediction")[1]
-    chances = F.transform(F.array(*map(F.lit, steps.tolist())),
-                          lambda step: 1 / (1 + F.exp(-(F.col("score") + step))))
-    return scored.select("doc_id", first.alias("score")).select(
-        "doc_id", chances.alias("chances")).select(
-        "doc_id", F.aggregate("chances", F.lit(0.0), lambda total, p: total + p).alias("expected_grade"),
-        F.element_at("chances", -1).alias("p_top"))
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, thresholds = model.value
+        for batch in batches:
+            for part in text_parts(batch, 1, PART_BYTES):
+                score = features(part.column(1)).sums(weights)
+                above = logistic(score[:, None] + thresholds)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, -1].copy())],
+                    names=["doc_id", "expected_grade", "p_top"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        scored, "doc_id long, expected_grade double, p_top double")

@@ -1,85 +1,72 @@
 """Toxicity categories predicted by a chain of linear classifiers.
 
-Categories are predicted one after another. Each model sees the text's terms and the probabilities
-that the models before it gave, so a later category can build on an earlier one. For training,
-those probabilities come from models that did not see the document (out-of-fold predictions), as
-they will be when new documents are scored.
-
-Null and empty texts have no terms and get the probabilities of the intercepts. Labelled rows
-with a null category are left out of that category's training. Without any labelled rows the
-probabilities are null.
+Categories are predicted one after another. Each model sees the text's features and the
+probabilities that the models before it gave, so a later category can build on an earlier one. For
+training, those probabilities come from models that did not see the document (out-of-fold
+predictions), as they will when new documents are scored. Training uses a bounded sample of
+labelled documents; scoring runs over all documents in parallel.
+
+Null and empty texts are scored by their measures alone. Labelled rows with a null category are
+left out of that category's training. Without any labelled rows the probabilities are null.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.text import stored
-from marketlake.llm.text_models import with_features
+from marketlake.llm.hashing import text_parts
+from marketlake.llm.text_models import (
+    PART_BYTES,
+    Logistic,
+    features,
+    fit_logistic,
+    training_rows,
+)
 
 FOLDS = 3
 
 
-@dataclass(frozen=True)
-class Chain:
-    """One fitted model per category, in order."""
-
-    categories: tuple[str, ...]
-    models: tuple[LogisticRegressionModel, ...]
-
-
-def _trained(rows: DataFrame) -> LogisticRegressionModel:
-    # A sparse penalty: a few telling terms count, the many chance ones of long texts do not.
-    return LogisticRegression(
-        featuresCol="inputs", labelCol="label", maxIter=40, regParam=0.002, elasticNetParam=1.0,
-        standardization=False, rawPredictionCol="raw", predictionCol="predicted",
-        probabilityCol="probabilities").fit(rows)
-
-
-def _inputs(rows: DataFrame, earlier: tuple[str, ...]) -> DataFrame:
-    columns = ["features", *(f"p_{category}" for category in earlier)]
-    return VectorAssembler(inputCols=columns, outputCol="inputs").transform(rows)
-
-
-def _scored(rows: DataFrame, model: LogisticRegressionModel, category: str) -> DataFrame:
-    return model.transform(rows).withColumn(
-        f"p_{category}", vector_to_array("probabilities")[1]
-    ).drop("inputs", "raw", "predicted", "probabilities")
-
-
-def fit(labelled: DataFrame, categories: tuple[str, ...]) -> Chain:
-    """Train the chain on ``labelled``: ``doc_id``, ``text`` and a 0/1 column per category."""
-    fold = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(FOLDS))
-    rows = stored(with_features(labelled).drop("text").withColumn("fold", fold), "toxicity-labelled")
-    models = []
-    for place, category in enumerate(categories):
-        known = _inputs(rows, categories[:place]).withColumn("label", F.col(category).cast("double"))
-        train = known.filter(F.col("label").isNotNull())
-        models.append(_trained(train))
-        if place + 1 < len(categories):
-            held_out = None
-            for part in range(FOLDS):
-                others = train.filter(F.col("fold") != part)
-                model = models[-1] if others.isEmpty() else _trained(others)
-                scored = _scored(known.filter(F.col("fold") == part), model, category)
-                held_out = scored if held_out is None else held_out.unionByName(scored)
-            rows = stored(held_out.drop("label"), "toxicity-held-out")
-    return Chain(categories, tuple(models))
+def fit(labelled: DataFrame, categories: tuple[str, ...]) -> list[Logistic]:
+    """One model per category from ``labelled``: ``doc_id``, ``text`` and a 0/1 column for each."""
+    given, ids, truth = training_rows(labelled, list(categories))
+    folds = ids % FOLDS
+    earlier = np.zeros((len(ids), 0))
+    chain = []
+    for category in range(len(categories) if len(ids) else 0):
+        known = ~np.isnan(truth[:, category])
+        wanted = np.nan_to_num(truth[:, category])
+        chain.append(fit_logistic(given, earlier, wanted, np.flatnonzero(known)))
+        held_out = np.zeros(len(ids))
+        if category + 1 < len(categories):
+            for fold in range(FOLDS):
+                model = fit_logistic(given, earlier, wanted, np.flatnonzero(known & (folds != fold)))
+                held_out[folds == fold] = model.chances(given, earlier)[folds == fold]
+        earlier = np.column_stack([earlier, held_out])
+    return chain
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     """``doc_id`` and the probability ``p_<category>`` of each category, for every document."""
-    if labelled.isEmpty():
-        return docs.select("doc_id", *(
-            F.lit(None).cast("double").alias(f"p_{category}") for category in categories))
+    names = [f"p_{category}" for category in categories]
     chain = fit(labelled, categories)
-    rows = with_features(docs.select("doc_id", "text")).drop("text")
-    for place, (category, model) in enumerate(zip(chain.categories, chain.models)):
-        rows = _scored(_inputs(rows, categories[:place]), model, category)
-    return rows.drop("features")
+    if not chain:
+        return docs.select("doc_id", *(F.lit(None).cast("double").alias(name) for name in names))
+    models = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch, 1, PART_BYTES):
+                found = features(part.column(1))
+                chances = np.zeros((part.num_rows, 0))
+                for model in models.value:
+                    chances = np.column_stack([chances, model.chances(found, chances)])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *map(pa.array, chances.T.copy())], names=["doc_id", *names])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        scored, ", ".join(["doc_id long", *(f"{name} double" for name in names)]))
