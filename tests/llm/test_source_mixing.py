@@ -19,11 +19,13 @@ def test_taken_words_come_near_the_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("s"), (F.sqrt("id") / 20).cast("int")).alias("source"),
         F.repeat(F.lit("word "), (F.col("id") % 40).cast("int")).alias("text"))
-    mix = mixing.mix(docs, ["doc_id"])
+    mix = mixing.mix(docs, ["doc_id", "source"])
     first = sorted(map(tuple, mix.select("doc.doc_id", "copies").collect()))
     assert first == sorted(map(tuple, mixing.mix(docs, ["doc_id"]).select("doc.doc_id", "copies").collect()))
     assert max(copies for _, copies in first) <= 3
-    for row in mix.groupBy("target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+    by_source = mix.groupBy("doc.source", "target").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    for row in by_source.collect():
         assert abs(row.taken - row.target) <= 40
 
 
