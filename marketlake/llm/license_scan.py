@@ -2,7 +2,8 @@
 
 A line that mentions licensing is a candidate. It is compressed by itself and with each known
 notice as a raw zstandard dictionary; the notice that saves the most bytes fits best, even where
-wording or spacing differ. The best ones are then compared word by word, and a notice is confirmed
+wording or spacing differ. Savings are shares of what the notice saves on itself, so that prose
+around a notice does not hide it. The best ones are then compared word by word, and a notice is confirmed
 if the line has nearly all its words in order, and every one that holds a digit (a version).
 
 Long lines are examined in pieces around each mention, so no text is skipped. Null and empty texts
@@ -59,11 +60,16 @@ class NoticeMatcher:
 
     def __init__(self, notices: tuple[tuple[str, str], ...]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = [
-            (name, self.words(notice), zstandard.ZstdCompressor(
-                level=3, dict_data=zstandard.ZstdCompressionDict(
-                    notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, notice in notices]
+        self.known = []
+        for name, notice in notices:
+            given = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+                notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            most = self.saved(notice.encode(), given)
+            self.known.append((name, self.words(notice), given, most))
+
+    def saved(self, data: bytes, given: zstandard.ZstdCompressor) -> int:
+        """Bytes that the dictionary of ``given`` saves on ``data``."""
+        return len(self.plain.compress(data)) - len(given.compress(data))
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -72,9 +78,8 @@ class NoticeMatcher:
     def best(self, piece: str) -> dict | None:
         """The notice that explains ``piece`` best, with the words that differ."""
         data = piece.encode()
-        alone = len(self.plain.compress(data))
         savings = sorted(
-            ((1 - len(given.compress(data)) / alone, name, words) for name, words, given in self.known),
+            ((self.saved(data, given) / most, name, words) for name, words, given, most in self.known),
             key=lambda found: (-found[0], found[1]))
         found = []
         for saving, name, words in savings[:COMPARED]:

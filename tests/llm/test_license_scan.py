@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from marketlake.llm import license_scan
 
 
@@ -15,3 +17,14 @@ def test_notices_are_told_apart_by_wording(spark):
     found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string"))
     confirmed = sorted((r.doc_id, r.license) for r in found.collect() if r.confirmed)
     assert confirmed == [(1, "Apache-2.0"), (2, "GPL-2.0"), (3, "CC-BY-NC-4.0"), (3, "MIT")]
+
+
+def test_notices_inside_varied_prose_are_found(spark):
+    pick = random.Random(7)
+    prose = [" ".join("".join(pick.choices("abcdefghijklmnoprstuvw", k=pick.randint(2, 9)))
+                      for _ in range(80)) for _ in range(2 * len(license_scan.NOTICES))]
+    rows = [(at, f"{prose[2 * at]}. {notice} {prose[2 * at + 1]}")
+            for at, (_, notice) in enumerate(license_scan.NOTICES)]
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    confirmed = sorted((r.doc_id, r.license) for r in found.collect() if r.confirmed)
+    assert confirmed == [(at, name) for at, (name, _) in enumerate(license_scan.NOTICES)]
