@@ -28,3 +28,28 @@ def test_notices_inside_varied_prose_are_found(spark):
     found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string"))
     confirmed = sorted((r.doc_id, r.license) for r in found.collect() if r.confirmed)
     assert confirmed == [(at, name) for at, (name, _) in enumerate(license_scan.NOTICES)]
+
+
+def confirmed(text: str) -> list[tuple[str, str]]:
+    found = license_scan.NoticeMatcher(license_scan.NOTICES).notices(text)
+    assert all(text[row["start"]:].startswith(row["notice"]) for row in found)
+    return [(row["license"], row["notice"]) for row in found if row["confirmed"]]
+
+
+def test_every_notice_of_a_line_is_returned():
+    assert [name for name, _ in confirmed(
+        "Code: Released under the MIT License. Text: Licensed under CC BY 4.0.")] == ["MIT", "CC-BY-4.0"]
+    assert [name for name, _ in confirmed(
+        "Licensed under the MIT License or the Apache License, Version 2.0.")] == ["Apache-2.0", "MIT"]
+    assert [name for name, _ in confirmed(
+        "Licensed under the GNU Lesser General Public License, version 3.")] == ["LGPL-3.0"]
+    assert confirmed("Released under the Acme License.") == []
+    # Mentions at any distance before a notice do not cut it.
+    for n_words in range(0, 120, 7):
+        text = "A license. " + "word " * n_words + "Licensed under the Apache License, Version 2.0. "
+        assert [name for name, _ in confirmed(text * 3)] == ["Apache-2.0"] * 3
+
+
+def test_all_usual_notices_in_one_text():
+    text = " ".join(notice for _, notice in license_scan.NOTICES)
+    assert [name for name, _ in confirmed(text)] == [name for name, _ in license_scan.NOTICES]
