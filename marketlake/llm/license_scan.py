@@ -1,6 +1,6 @@
 """Finding license notices in documents by conditional compression.
 
-Every place that mentions licensing is compared with all known notices. The words around it, a
+Every place that mentions licensing, or has the opening words of a license text, is compared with all known notices. The words around it, a
 block with room for the whole notice, are compressed by themselves and with the notice as a raw
 zstandard dictionary. What this saves is counted as a share of what the notice saves on itself, so
 that prose around it does not hide it; line breaks don't matter. Notices that save enough are
@@ -25,32 +25,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MENTION = r"(?i)licen[cs]|copyright|creative\W+commons|public\W+domain|\bCC[ -]BY\b|\bCC0\b"
-WORD = re.compile(r"\w[\w.+-]*\w|\w")
+from marketlake.llm.license_texts import NAMES, NOTICES, OPENINGS
+
+MENTION = (
+    r"(?i)licen[cs]|copyright|creative\W+commons|public\W+domain|\bCC[ -]BY\b|\bCC0\b|"
+    + OPENINGS
+)
+WORD = re.compile(r"\w[\w.+]*\w|\w")
 LEAST_SAVING = 0.3
 MOST_MISSING = 0.2
 # A word in common is worth as much as this many words added between others.
 WORD_GAIN = 4
 # Longer notices are told apart by all their words, shorter ones by names and versions.
 SHORT_WORDS = 16
-NAMES = frozenset("apache mit gnu lesser affero mozilla bsd cc by by-sa by-nc".split())
-
-# Usual short notices by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-)
+
 RESULT_SCHEMA = (
     "doc_id long, line int, start long, license string, saving double, missing array<string>, "
     "added array<string>, confirmed boolean, notice string"
@@ -123,7 +111,7 @@ class NoticeMatcher:
         numbers = np.array([self.numbers.get(word, -1) for word in words])
         mentions = sorted({max(0, bisect_right(starts, found.start()) - 1)
                            for found in re.finditer(MENTION, text)})
-        # The last word of each notice's latest find: mentions inside it would find it again.
+        # The last word of each notice's latest exact find: mentions inside it would find it again.
         candidates, reached = [], dict.fromkeys(self.known, -1)
         for mention in mentions:
             blocks = {}
@@ -148,7 +136,7 @@ class NoticeMatcher:
                     map(telling, missing))
                 claimed = {i for i in used if notice.short and telling(words[i])} or set(used)
                 candidates.append(Found(notice, saving, used, claimed, missing, confirmed))
-                if confirmed and used[0] <= mention:
+                if used[0] <= mention and not missing and not candidates[-1].n_added:
                     reached[notice] = used[-1]
         return [{
             "line": text.count("\n", 0, starts[found.used[0]]), "start": starts[found.used[0]],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from marketlake.llm import license_scan
 
@@ -53,3 +54,11 @@ def test_every_notice_of_a_line_is_returned():
 def test_all_usual_notices_in_one_text():
     text = " ".join(notice for _, notice in license_scan.NOTICES)
     assert [name for name, _ in confirmed(text)] == [name for name, _ in license_scan.NOTICES]
+
+
+def test_notices_and_license_texts_may_run_over_lines():
+    assert [name for name, _ in confirmed(
+        "# Licensed under the Apache License,\n# Version 2.0.\n")] == ["Apache-2.0"]
+    for name, notice in license_scan.NOTICES:
+        wrapped = "\n".join(" * " + line for line in textwrap.wrap(notice, 40))
+        assert [found for found, _ in confirmed(f"/*\n{wrapped}\n */\nint main();")] == [name], notice
