@@ -27,6 +27,8 @@ from marketlake.llm.hashing import byte_class, word_hashes
 from marketlake.llm.text import stored
 
 PHRASE_WORDS = 13
+# Words of a phrase that stand this close to its rarest one, in any order, are a near match.
+NEAR_WORDS = 20
 SEGMENT_WORDS = 2_000_000
 # Benchmarks are searched in parts of about this many characters, each broadcast by itself.
 PART_CHARS = 50_000_000
@@ -120,7 +122,7 @@ def search(index: DataFrame, benchmark: DataFrame, reach: int | None = None) ->
     One row per longest run of matched words: ``segment, doc, item_id, kind, start, end`` with
     ``doc`` counting the segment's documents and ``start`` and ``end`` its words. ``kind`` is
     ``phrase``. With ``reach``, rows of kind ``near`` follow where all words of a phrase stand at
-    most ``reach`` words from its rarest one, in any order.
+    most ``reach`` words from its rarest one in the same document, in any order.
     """
     items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -159,6 +161,8 @@ def _matches(segment: dict, phrases: Phrases, reach: int | None) -> pa.RecordBat
     frequency[:-1][known] = counts[at[known]]
     frequency[-1] = np.iinfo(np.int64).max
     by_phrase = frequency[phrases.terms]
+    # The document at each position; the free one after a document counts as its own.
+    doc_at = None if reach is None else np.repeat(np.arange(len(doc_words)), doc_words + 1)
     found: dict[tuple[int, str], list[np.ndarray]] = {}
     for phrase in np.flatnonzero(by_phrase.min(axis=1, initial=np.iinfo(np.int64).max) > 0):
         rarest_first = np.argsort(by_phrase[phrase], kind="stable")
@@ -173,10 +177,10 @@ def _matches(segment: dict, phrases: Phrases, reach: int | None) -> pa.RecordBat
                 starts = starts[others[near] == starts + place]
             if reach is not None and len(anchors):
                 right = np.searchsorted(others, anchors)
-                after = others[np.minimum(right, len(others) - 1)]
-                before = others[np.maximum(right - 1, 0)]
-                closest = np.where(abs(after - anchors) < abs(before - anchors), after, before)
-                close = abs(closest - anchors) <= reach
+                sides = others[np.stack([np.maximum(right - 1, 0), np.minimum(right, len(others) - 1)])]
+                gaps = np.where(doc_at[sides] == doc_at[anchors], abs(sides - anchors), reach + 1)
+                closest = np.where(gaps[1] < gaps[0], sides[1], sides[0])
+                close = gaps.min(axis=0) <= reach
                 anchors, closest = anchors[close], closest[close]
                 low = np.minimum(low[close], closest)
                 high = np.maximum(high[close], closest)
@@ -216,28 +220,34 @@ def _joined(spans: np.ndarray, doc_starts: np.ndarray, doc_words: np.ndarray) ->
     return np.stack([starts - doc_starts[docs], stops - doc_starts[docs], docs], axis=1)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = 20) -> DataFrame:
-    """Per document: ``doc_id, n_words, n_hit, items, contaminated, text_hash``.
+def contamination(docs: DataFrame, benchmark: DataFrame, words_per_hit: int = 20,
+                  reach: int | None = None) -> DataFrame:
+    """Per document: ``doc_id, n_words, n_hit, items, contaminated, text_hash, near_items``.
 
     ``n_hit`` counts the words inside phrases of the benchmark, ``items`` lists the ids of the
     items they come from, as sorted strings. A document is contaminated if at least one word in
-    ``words_per_hit`` is hit.
+    ``words_per_hit`` is hit. With ``reach``, ``near_items`` lists the items of near matches in the
+    same way; they do not count as hits.
     """
     index = build_index(docs)
-    by_document = search(index, benchmark).groupBy("segment", "doc").agg(
-        F.array_sort(F.collect_set("item_id")).alias("items"),
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"),
-    ).select("segment", "doc", "items", _covered("spans").alias("n_hit"))
+    exact, near = F.col("kind") == "phrase", F.col("kind") == "near"
+    by_document = search(index, benchmark, reach).groupBy("segment", "doc").agg(
+        F.array_sort(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
+        F.array_sort(F.collect_set(F.when(exact, F.struct("start", "end")))).alias("spans"),
+        F.array_sort(F.collect_set(F.when(near, F.col("item_id")))).alias("near_items"),
+    ).select("segment", "doc", "items", _covered("spans").alias("n_hit"), "near_items")
     documents = index.select("segment", F.posexplode(
         F.arrays_zip("doc_ids", "text_hashes", "doc_words"))).select(
         "segment", F.col("pos").alias("doc"), "col.*")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    no_items = F.array().cast("array<string>")
     return documents.join(by_document, ["segment", "doc"], "left").select(
         F.col("doc_ids").alias("doc_id"), F.col("doc_words").alias("n_words"),
         n_hit.alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("items", no_items).alias("items"),
         ((n_hit > 0) & (n_hit * words_per_hit >= F.col("doc_words"))).alias("contaminated"),
         F.col("text_hashes").alias("text_hash"),
+        F.coalesce("near_items", no_items).alias("near_items"),
     )
 
 

@@ -79,12 +79,17 @@ def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark phrases found in each document, and whether they make up too much of it."""
+    """Benchmark phrases found in each document, and whether they make up too much of it.
+
+    ``near_items`` lists the items of which a phrase's words stand close together, in any order.
+    """
     found = benchmark_index.contamination(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+        reach=benchmark_index.NEAR_WORDS)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items")
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items",
+        "near_items")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

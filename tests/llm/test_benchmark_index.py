@@ -54,6 +54,16 @@ def test_near_matches_need_all_words_close_by(spark):
     assert [(row.kind, row.start, row.end) for row in found] == [("near", 0, 7)]
 
 
+def test_near_matches_stay_in_their_document(spark):
+    docs = spark.createDataFrame(
+        [(1, "a b sky"), (2, "blue clear x x x sky"), (3, "clear blue"), (4, "sky")],
+        "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, "clear blue sky")], "item_id long, text string")
+    found = benchmark_index.contamination(docs, benchmark, reach=8).collect()
+    assert {row.doc_id: (row.n_hit, row["items"], row.near_items) for row in found} == {
+        1: (0, [], []), 2: (0, [], ["1"]), 3: (0, [], []), 4: (0, [], [])}
+
+
 def test_empty_tables(spark, docs, no_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_index.clean_documents(docs, nothing).exceptAll(docs).count() == 0
