@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import (
     benchmark_index,
     license_scan,
+    merge_encoder,
     quality_grades,
     quality_rules,
     repeated_passages,
@@ -111,3 +112,12 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     grades = quality_grades.expected_grades(docs, text_models.labelled_texts(docs, labels), 3)
     return grades.withColumn("kept", F.col("expected_grade") >= 1)
+
+
+def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents and the texts they decode to, as digests."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    tokens = merge_encoder.encode(read_table(spark, data_dir, "documents"), tokenizer)
+    return merge_encoder.decode(tokens, tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
