@@ -20,7 +20,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import ahocorasick
 import numpy as np
@@ -33,7 +33,8 @@ from marketlake.llm.hashing import SPACED_WORD_BYTES, text_parts
 from marketlake.llm.word_columns import word_column
 
 PART_BYTES = 4_000_000
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 500
 NEVER = 1 << 40
 # Characters that end a word are told apart from the same ones inside it by this distance.
 AT_END = 0x10000
@@ -68,7 +69,7 @@ class MergeTable:
         spelled = {token: text for token, text in spelled.items() if self.halves[token] is None
                    or self.first_merge_across(*self.halves[token]) == self.rank[token]}
         self.length = {token: len(text) for token, text in spelled.items()}
-        by_text = {text: token for token, text in spelled.items()}
+        self.by_text = by_text = {text: token for token, text in spelled.items()}
         self.matches = ahocorasick.Automaton(ahocorasick.STORE_ANY)
         for text, token in by_text.items():
             self.matches.add_word(text, token)
@@ -104,21 +105,23 @@ class MergeTable:
 
     def go_together(self, left: int, right: int) -> bool:
         """Whether ``left`` followed by ``right`` is how their common text is encoded."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
-            known = self.pairs[left, right] = self.first_merge_across(left, right) is None
+            known = self.pairs[pair] = self.first_merge_across(left, right) is None
         return known
 
     def encode(self, word: str) -> list[int]:
         """Token ids of one word, given in the vocabulary's own characters."""
         if self.has_ends:
             word = word[:-1] + chr(ord(word[-1]) + AT_END)
+        whole = self.by_text.get(word)
+        if whole is not None:
+            return [whole]
         longest = [None] * (len(word) + 1)
         for end, token in self.matches.iter(word):
             # Matches come by their end, so the last one from a place is the longest.
             longest[end + 1 - self.length[token]] = token
-        if longest[0] is not None and self.length[longest[0]] == len(word):
-            return [longest[0]]
         ids, at, token = [], 0, longest[0]
         leads_nowhere = bytearray(len(word) + 1)
         while at < len(word):
@@ -162,14 +165,20 @@ class TextEncoder:
         self.special_text = re.compile("(" + "|".join(map(re.escape, contents)) + ")"
                                        if contents else r"((?!))")
         self.drops_spaces = self._pieces("a b") == self._pieces("a") + self._pieces("b")
-        self.known = {}  # ids of words, as the tokenizer's own pieces
-        self.known_words = {}  # ids of words between white space
+        self.known = {}  # ids of words between white space
+        self.known_pieces = {}  # ids of the tokenizer's own pieces
 
     def _pieces(self, text: str) -> list[str]:
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        ids = self.known_pieces.get(piece)
+        if ids is None:
+            ids = self.known_pieces[piece] = tuple(self.merges.encode(piece))
+        return ids
+
     def encode_text(self, text: str) -> list[int]:
         ids = []
         for part in self.special_text.split(text):
@@ -177,27 +186,44 @@ class TextEncoder:
                 ids.append(self.special[part])
             elif part:
                 for piece in self._pieces(part):
-                    found = self.known.get(piece)
-                    if found is None:
-                        found = self.known[piece] = self.merges.encode(piece)
-                    ids += found
+                    ids += self._encode_piece(piece)
+        return ids
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word, where white space is dropped; the words are cut up together."""
+        text = " ".join(words)
+        is_special = self.special_text.search(text)
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        ends = list(accumulate(len(word) + 1 for word in text.split(" ")))
+        # Special tokens, and white space beyond ASCII, need a look at each word by itself.
+        if len(ends) != len(words) or len(text.split()) != len(words) or is_special:
+            return [self.encode_text(word) for word in words]
+        ids = [[] for _ in words]
+        at = 0
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= ends[at]:
+                at += 1
+            ids[at] += self._encode_piece(piece)
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids (unsigned 32-bit) for each text."""
-        if len(self.known) > REMEMBERED_WORDS or len(self.known_words) > REMEMBERED_WORDS:
-            self.known, self.known_words = {}, {}
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        if len(self.known_pieces) > REMEMBERED_WORDS:
+            self.known_pieces, self.merges.pairs = {}, {}
         if not self.drops_spaces:
             return pa.array([self.encode_text(text or "") for text in texts.to_pylist()],
                             pa.list_(pa.uint32()))
         cut = word_column(texts, SPACED_WORD_BYTES)
         distinct = cut.words.dictionary_encode()
-        ids = []
-        for word in distinct.dictionary.to_pylist():
-            found = self.known_words.get(word)
-            if found is None:
-                found = self.known_words[word] = self.encode_text(word)
-            ids.append(found)
+        words = distinct.dictionary.to_pylist()
+        new = [word for word in words if word not in self.known]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at:at + WORDS_AT_ONCE]
+            self.known.update(zip(some, map(tuple, self.encode_words(some))))
+        ids = [self.known[word] for word in words]
         ends = np.zeros(len(ids) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)), out=ends[1:])
         values = np.fromiter(chain.from_iterable(ids), np.uint32, ends[-1])
