@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (
     benchmark_index,
+    collocations,
     license_scan,
     merge_encoder,
     quality_grades,
@@ -121,3 +122,8 @@ def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_encoder.decode(tokens, tokenizer).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), most=2000)
