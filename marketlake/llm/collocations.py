@@ -38,7 +38,7 @@ BREAKS = ".,;:!?\n\v\f\r"
 WORD_BYTES = byte_class(BREAKS + " \t")
 IS_BREAK = ~byte_class(BREAKS)
 
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 RANGE_BYTES = 16_000_000
 SHARES = 16
 FIRST_WORD_WEIGHT = 31
@@ -64,12 +64,12 @@ def _shard(langs: pa.Array, texts: pa.Array) -> CountAutomaton:
     spelled = pc.binary_join_element_wise(
         langs.dictionary.take(pa.array(labels // max(len(words.dictionary), 1))),
         words.dictionary.take(pa.array(labels % max(len(words.dictionary), 1))), "\t")
-    word = word + 1
+    word = (word + 1).astype(np.int32)
     later, inside = [word], np.ones(len(word), bool)
     for distance in range(1, LONGEST):
         # Still inside the piece if the word before goes on.
         inside = inside & np.append(goes_on[distance - 1:], np.zeros(distance - 1, bool))[:len(word)]
-        shifted = np.append(word[distance:], np.zeros(distance, np.int64))[:len(word)]
+        shifted = np.append(word[distance:], np.zeros(distance, np.int32))[:len(word)]
         later.append(np.where(inside, shifted, 0))
     several = later[1] > 0
     alone = np.arange(1, len(labels) + 1)

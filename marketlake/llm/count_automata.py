@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import zstandard
 
 FIELDS = ["head_1", "head_2", "tail_1", "tail_2", "arc_head", "arc_tail", "arc_count"]
+# Stored as steps from one value to the next, which compress well.
+ASCENDING = {"head_1", "tail_1", "arc_head"}
 PACKED = pa.schema([("words", pa.list_(pa.string()))]
                    + [(name, pa.list_(pa.int64() if name == "arc_count" else pa.int32()))
                       for name in FIELDS])
@@ -74,15 +76,14 @@ class CountAutomaton:
             words.dictionary, columns, np.concatenate([part.arc_count for part in parts]))
 
     def part(self, arcs: np.ndarray) -> CountAutomaton:
-        """The automaton of some of the arcs, with only the words that they use."""
-        columns = [column[arcs] for column in self.sequences()]
-        used = np.zeros(len(self.words) + 1, bool)
-        for column in columns:
-            used[column] = True
-        used[0] = True
-        number = np.cumsum(used) - 1
-        return CountAutomaton.build(self.words.filter(pa.array(used[1:])),
-                                    [number[column] for column in columns], self.arc_count[arcs])
+        """The automaton of some of the arcs (ascending), with only the words that they use."""
+        heads, head = np.unique(self.arc_head[arcs], return_inverse=True)
+        tails, tail = np.unique(self.arc_tail[arcs], return_inverse=True)
+        columns = [self.head_1[heads], self.head_2[heads], self.tail_1[tails], self.tail_2[tails]]
+        used, number = np.unique(np.concatenate([[0], *columns]), return_inverse=True)
+        bounds = np.cumsum([1] + [len(column) for column in columns])
+        return CountAutomaton(self.words.take(pa.array(used[1:] - 1)),
+                              *np.split(number, bounds)[1:5], head, tail, self.arc_count[arcs])
 
     def pruned(self, least_count: int) -> CountAutomaton:
         """Counts beginnings of up to three words as before if they occur ``least_count`` times."""
@@ -143,13 +144,21 @@ class CountAutomaton:
         return np.where(known, found, 0)
 
     def packed(self) -> bytes:
-        row = [self.words.to_pylist()] + [getattr(self, name) for name in FIELDS]
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array([value], field.type) for value, field in zip(row, PACKED)], schema=PACKED)
-        return zstandard.compress(batch.serialize(), 1)
+        columns = [self.words]
+        for name, field in zip(FIELDS, list(PACKED)[1:]):
+            column = getattr(self, name)
+            if name in ASCENDING:
+                column = np.diff(column, prepend=0)
+            columns.append(pa.array(column).cast(field.type.value_type))
+        rows = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+                for column in columns]
+        return zstandard.compress(
+            pa.RecordBatch.from_arrays(rows, schema=PACKED).serialize(), 1)
 
     @staticmethod
     def unpacked(data: bytes) -> CountAutomaton:
         batch = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(data)), PACKED)
         words, *columns = [column.flatten() for column in batch.columns]
-        return CountAutomaton(words, *[column.to_numpy() for column in columns])
+        return CountAutomaton(words, *[
+            np.cumsum(column, dtype=np.int32) if name in ASCENDING else column.to_numpy()
+            for name, column in zip(FIELDS, columns)])

@@ -32,8 +32,8 @@ from tokenizers import Tokenizer
 from marketlake.llm.hashing import SPACED_WORD_BYTES, text_parts
 from marketlake.llm.word_columns import word_column
 
-PART_BYTES = 4_000_000
-REMEMBERED_WORDS = 400_000
+PART_BYTES = 1_500_000
+REMEMBERED_WORDS = 300_000
 WORDS_AT_ONCE = 500
 NEVER = 1 << 40
 # Characters that end a word are told apart from the same ones inside it by this distance.
