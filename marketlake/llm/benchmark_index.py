@@ -27,7 +27,7 @@ from marketlake.llm.hashing import byte_class, word_hashes
 from marketlake.llm.text import stored
 
 PHRASE_WORDS = 13
-# Words of a phrase that stand this close to its rarest one, in any order, are a near match.
+# A near match holds all words of a phrase, in any order, and at most this many others.
 NEAR_WORDS = 20
 SEGMENT_WORDS = 2_000_000
 # Benchmarks are searched in parts of about this many characters, each broadcast by itself.
@@ -121,8 +121,9 @@ def search(index: DataFrame, benchmark: DataFrame, reach: int | None = None) ->
 
     One row per longest run of matched words: ``segment, doc, item_id, kind, start, end`` with
     ``doc`` counting the segment's documents and ``start`` and ``end`` its words. ``kind`` is
-    ``phrase``. With ``reach``, rows of kind ``near`` follow where all words of a phrase stand at
-    most ``reach`` words from its rarest one in the same document, in any order.
+    ``phrase``. With ``reach``, rows of kind ``near`` follow where each word of a phrase stands at
+    least once, in any order, in a stretch of one document with at most ``reach`` more words than the
+    phrase has. Stretches that overlap are joined.
     """
     items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -170,28 +171,22 @@ def _matches(segment: dict, phrases: Phrases, reach: int | None) -> pa.RecordBat
         lists = ((place, places(phrases.terms[phrase][place])) for place in rarest_first)
         place, anchors = next(lists)
         starts = anchors - place
-        low = high = anchors
+        by_term = {phrases.terms[phrase][place]: anchors}
         for place, others in lists:
+            by_term[phrases.terms[phrase][place]] = others
             if len(starts):
                 near = np.minimum(np.searchsorted(others, starts + place), len(others) - 1)
                 starts = starts[others[near] == starts + place]
-            if reach is not None and len(anchors):
-                right = np.searchsorted(others, anchors)
-                sides = others[np.stack([np.maximum(right - 1, 0), np.minimum(right, len(others) - 1)])]
-                gaps = np.where(doc_at[sides] == doc_at[anchors], abs(sides - anchors), reach + 1)
-                closest = np.where(gaps[1] < gaps[0], sides[1], sides[0])
-                close = gaps.min(axis=0) <= reach
-                anchors, closest = anchors[close], closest[close]
-                low = np.minimum(low[close], closest)
-                high = np.maximum(high[close], closest)
-            elif not len(starts):
+            elif reach is None:
                 break
         item = phrases.items[phrase]
         if len(starts):
             found.setdefault((item, "phrase"), []).append(
                 np.stack([starts, starts + len(rarest_first)], axis=1))
-        if reach is not None and len(anchors):
-            found.setdefault((item, "near"), []).append(np.stack([low, high + 1], axis=1))
+        if reach is not None:
+            spans = _near(list(by_term.values()), doc_at, len(rarest_first) + reach)
+            if len(spans):
+                found.setdefault((item, "near"), []).append(spans)
     # Position at which each document starts, with the free ones between documents.
     doc_starts = np.cumsum(doc_words) - doc_words + np.arange(len(doc_words))
     rows = []
@@ -205,6 +200,39 @@ def _matches(segment: dict, phrases: Phrases, reach: int | None) -> pa.RecordBat
         schema=ARROW_MATCHES)
 
 
+def _near(lists: list[np.ndarray], doc_at: np.ndarray, width: int) -> np.ndarray:
+    """Stretches of at most ``width`` positions in one document with a position of each list.
+
+    One stretch, the shortest, for each position at which one can end. The first list should be the
+    shortest: only positions close to its own are looked at.
+    """
+    anchors = lists[0]
+    close = []
+    for others in lists[1:]:
+        first = np.searchsorted(others, anchors - width, "right")
+        end = np.searchsorted(others, anchors + width)
+        anchors = anchors[end > first]
+        # The ranges ascend, so each adds what lies beyond the one before it.
+        first = np.maximum(first, np.append(0, end[:-1])[:len(end)])
+        count = np.maximum(end - first, 0)
+        chosen = np.repeat(first - (np.cumsum(count) - count), count)
+        close.append(others[chosen + np.arange(len(chosen))])
+    if not len(anchors):
+        return np.zeros((0, 2), np.int64)
+    close.append(anchors)
+    places = np.concatenate(close)
+    order = np.argsort(places, kind="stable")
+    of_list = np.repeat(np.arange(len(close)), [len(some) for some in close])[order]
+    places = places[order]
+    low = places
+    for number in range(len(close)):
+        last = np.maximum.accumulate(np.where(of_list == number, places, -1))
+        low = np.minimum(low, last)
+    fits = (low >= 0) & (places - low < width)
+    fits[fits] = doc_at[low[fits]] == doc_at[places[fits]]
+    return np.stack([low[fits], places[fits] + 1], axis=1)
+
+
 def _joined(spans: np.ndarray, doc_starts: np.ndarray, doc_words: np.ndarray) -> np.ndarray:
     """Spans inside one document, joined where they overlap or touch: start, end, document."""
     docs = np.searchsorted(doc_starts, spans[:, 0], "right") - 1

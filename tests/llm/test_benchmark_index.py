@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -54,6 +55,43 @@ def test_near_matches_need_all_words_close_by(spark):
     assert [(row.kind, row.start, row.end) for row in found] == [("near", 0, 7)]
 
 
+def near_spans(text: str, phrase: str, reach: int) -> list[tuple[int, int]]:
+    """Joined stretches that hold every word of the phrase, found by trying all of them."""
+    text, phrase = text.split(), phrase.split()
+    inside = set()
+    for start in range(len(text)):
+        for end in range(start + 1, min(start + len(phrase) + reach, len(text)) + 1):
+            # Stretches begin and end with a word of the phrase.
+            if text[start] in phrase and text[end - 1] in phrase and set(phrase) <= set(text[start:end]):
+                if not set(phrase) <= set(text[start + 1:end]):
+                    inside.add((start, end))
+    joined = []
+    for start, end in sorted(inside):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(end, joined[-1][1])
+        else:
+            joined.append([start, end])
+    return [tuple(span) for span in joined]
+
+
+def test_near_matches_depend_on_their_document_alone(spark):
+    pick = random.Random(6)
+    rows = [(at, " ".join(pick.choices(["blue", "clear", "sky", *"uvwxyz"], pick.choice(
+        [[1] * 9, [1, 9, 9, 2, 2, 2, 2, 2, 2], [9, 1, 1, 9, 9, 9, 9, 9, 9]]), k=pick.randint(0, 40))))
+        for at in range(120)]
+    phrase = "clear blue sky blue"
+    expected = {(at, *span) for at, text in rows for span in near_spans(text, phrase, 3)}
+    benchmark = spark.createDataFrame([(1, phrase)], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 7):
+        index = benchmark_index.build_index(docs.repartition(parts))
+        found = benchmark_index.search(index, benchmark, reach=3).where("kind = 'near'")
+        ids = index.selectExpr("segment", "posexplode(doc_ids) as (doc, doc_id)")
+        assert {(r.doc_id, r.start, r.end)
+                for r in found.join(ids, ["segment", "doc"]).collect()} == expected
+    assert len(expected) > 30
+
+
 def test_near_matches_stay_in_their_document(spark):
     docs = spark.createDataFrame(
         [(1, "a b sky"), (2, "blue clear x x x sky"), (3, "clear blue"), (4, "sky")],
