@@ -95,9 +95,27 @@ def test_text_model_beats_majority_label_on_held_out_reviews(spark):
     assert result.accuracy > result.majority_accuracy + 0.2
 
 
-def test_text_model_labels_every_unscored_review_with_text(spark):
+def test_every_unscored_review_gets_a_label(spark):
     reviews = _reviews(spark)
     labelled = text_sentiment.label_missing_scores(reviews, num_features=1 << 12)
-    unscored = reviews.where(F.col("review_score").isNull() & (F.length("review_comment_message") > 0))
-    assert labelled.count() == unscored.count()
+    assert labelled.count() == reviews.where(F.col("review_score").isNull()).count()
     assert {r.predicted_sentiment for r in labelled.collect()} <= set(text_sentiment.SENTIMENTS)
+
+
+def test_reviews_without_text_follow_the_label_shares(spark):
+    # Made-up reviews, none of them with text; the last one has no score.
+    rows = [("a", "o", None, None, score, label) for score, label in
+            [(5, "positive"), (4, "positive"), (1, "negative"), (None, "negative")]]
+    reviews = spark.createDataFrame(
+        rows, "review_id string, order_id string, review_comment_title string, "
+        "review_comment_message string, review_score int, sentiment string").withColumn(
+        "review_creation_date", F.lit(None).cast("timestamp_ntz"))
+    found = text_sentiment.label_missing_scores(reviews).collect()
+    assert [(r.predicted_sentiment, round(r.confidence, 3)) for r in found] == [("positive", 0.667)]
+    nothing = text_sentiment.label_missing_scores(reviews.where("review_score is null")).collect()
+    assert [(r.predicted_sentiment, r.confidence) for r in nothing] == [(None, None)]
+
+
+def test_negations_reach_the_model():
+    stop_words = text_sentiment.sentiment_pipeline().getStages()[1].getStopWords()
+    assert "não" not in stop_words and "de" in stop_words
