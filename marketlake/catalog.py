@@ -18,6 +18,7 @@ from marketlake.plans import (
     cleaning,
     insights,
     jobs,
+    labels,
     quality,
     text_sentiment,
     warehouse,
@@ -398,6 +399,20 @@ def raw_quality_audit(spark, data_dir):
     return quality.raw_quality_audit(layers(spark, data_dir).raw)
 
 
+# Texts for people.
+def chart_labels(spark, data_dir):
+    lay = layers(spark, data_dir)
+    delivered, customers = lay.delivered, lay.clean.customers
+    on_time = charts.on_time_rate(delivered)
+    categories = charts.top_categories(lay.clean.order_items, lay.clean.products)
+    cities = charts.top_cities(delivered, customers)
+    findings = charts.key_findings(charts.monthly_revenue(delivered), on_time, categories, cities)
+    return labels.chart_labels(
+        categories, charts.late_rate_by_state(delivered, customers),
+        charts.payment_mix(lay.clean.payments), cities, charts.review_score_counts(lay.clean.reviews),
+        on_time, findings)
+
+
 # Approximate answers.
 def approx_buyers_by_state(spark, data_dir):
     return approximate.approx_buyers_by_state(layers(spark, data_dir).raw.customers)

@@ -7,6 +7,8 @@ days, and ``initcap`` does not restart capitals after a hyphen or an apostrophe.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,30 +19,27 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c) -> Column:
-    """Strict parse to a zoneless timestamp: null stays null, unparsable text raises (ANSI)."""
-    return _c(c).cast("timestamp_ntz")
-
+def readable_date(c) -> Column:
+    """The date written in a text, any time of day dropped; null if it can't be read."""
+    return _c(c).try_cast("timestamp_ntz").try_cast("date")
 
-def coerce_date(c) -> Column:
-    """Lenient parse to a date: unparsable text gives null; any time of day is dropped."""
-    return _c(c).try_cast("timestamp_ntz").cast("date")
 
+def readable_money(c) -> Column:
+    """The amount written in a text, halves of a cent to the even one; null if it can't be read."""
+    return F.bround(_c(c).try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
 
-def coerce_round(c, places: int, to: str = "double") -> Column:
-    """Lenient number rounded half to even to ``places`` decimals; bad text gives null."""
-    return F.bround(_c(c).try_cast(to), places)
 
+def readable_int(c, to: str = "int") -> Column:
+    """The whole part of the number written in a text (``3.0`` and ``3.9`` give 3).
 
-def coerce_int(c) -> Column:
-    """Lenient integer: text like ``3.9`` truncates to 3; missing, bad text and NaN give 0."""
-    as_double = _c(c).try_cast("double")
-    return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0)).cast("int")
+    Null if it can't be read, is not a finite number or doesn't fit ``to``.
+    """
+    return _c(c).try_cast("decimal(38,10)").try_cast(to)
 
 
-def coerce_bool(c) -> Column:
-    """Lenient boolean; missing or unparsable gives false."""
-    return F.coalesce(_c(c).try_cast("boolean"), F.lit(False))
+def readable_flag(c) -> Column:
+    """The truth value written in a text, such as ``True`` or ``no``; null if it can't be read."""
+    return _c(c).try_cast("boolean")
 
 
 def present_flag(c) -> Column:
@@ -142,24 +141,23 @@ def place_label(city, state) -> Column:
     return F.concat(title_case(city), F.lit("\n("), _c(state), F.lit(")"))
 
 
-def format_measure(c, style: str = "plain") -> Column:
-    """Label text of a number: ``money`` (R$ 1,234.50), ``money_k``/``money_m`` (R$ 12.3K / M),
-    ``percent`` (12.3%), ``count`` (1,234) or ``plain`` (two decimals, grouped digits).
+def rounded_quotient(part, whole, places: int = 0) -> Column:
+    """``part / whole`` as a decimal with ``places`` digits, exact halves to the even digit.
 
-    Values are rounded half to even before formatting.
+    Worked out in whole numbers, so a half is never missed by a binary fraction. Neither may be
+    negative; null if the whole is 0.
     """
-    col = _c(c).cast("double")
-    if style == "money":
-        return F.concat(F.lit("R$ "), F.format_number(F.bround(col, 2), 2))
-    if style == "money_k":
-        return F.concat(F.lit("R$ "), F.format_number(F.bround(col / 1e3, 1), 1), F.lit("K"))
-    if style == "money_m":
-        return F.concat(F.lit("R$ "), F.format_number(F.bround(col / 1e6, 1), 1), F.lit("M"))
-    if style == "percent":
-        return F.concat(F.format_number(F.bround(col, 1), 1), F.lit("%"))
-    if style == "count":
-        return F.format_number(col, 0)
-    return F.format_number(F.bround(col, 2), 2)
+    part = _c(part).cast("decimal(30,2)") * F.lit(10**places)
+    whole = F.nullif(_c(whole).cast("decimal(20,0)"), F.lit(0))
+    quotient = F.call_function("div", part, whole)
+    twice_rest = part % whole * 2
+    up = (twice_rest > whole) | ((twice_rest == whole) & (quotient % 2 == 1))
+    return (quotient + up.cast("int")).cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))
+
+
+def grouped(number) -> Column:
+    """A whole number with commas between its thousands."""
+    return F.format_number(_c(number), 0)
 
 
 def score_sentiment(score) -> Column:

@@ -32,11 +32,6 @@ def top_k(df: DataFrame, by: str, k: int, tie_keys: Sequence[str] = (), ascendin
     return df.orderBy(order, *[F.col(t).asc_nulls_last() for t in tie_keys]).limit(k)
 
 
-def sort_rows(df: DataFrame, by: str, ascending: bool = True) -> DataFrame:
-    """Sort by one column either way, nulls always last."""
-    return df.orderBy(F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last())
-
-
 def label_domain(spark, labels: Sequence[str], position: str, label: str) -> DataFrame:
     """A fixed, ordered list of labels as rows (``position`` from 1), built inside the JVM."""
     arr = F.array(*[F.lit(v) for v in labels])
