@@ -16,16 +16,20 @@ from marketlake.plans import (
     approximate,
     charts,
     cleaning,
+    dashboard,
+    distance,
     insights,
     jobs,
     labels,
     quality,
+    revenue_change,
+    schema_audit,
     text_sentiment,
     warehouse,
 )
 from marketlake.plans.cleaning import CLEAN_TABLE_NAMES
 from marketlake.session import fresh_dir
-from marketlake.sources.tables import raw_table_path, read_raw_tables
+from marketlake.sources.tables import raw_table_path, read_geolocation, read_raw_tables
 from marketlake.sources.warehouse import ParquetTarget
 from marketlake.streaming import live_tables as live
 from marketlake.streaming.sources import read_raw_stream
@@ -390,7 +394,29 @@ def customer_city_variants(spark, data_dir):
     return insights.customer_city_variants(layers(spark, data_dir).clean.customers)
 
 
+def delivery_time_by_distance(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return distance.delivery_time_by_distance(
+        lay.delivered, lay.clean.order_items, lay.clean.customers, lay.clean.sellers,
+        read_geolocation(spark, data_dir))
+
+
+def revenue_change_drivers(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return revenue_change.revenue_change_drivers(revenue_change.monthly_sales(
+        lay.delivered, lay.clean.order_items, lay.clean.customers, lay.clean.products))
+
+
 # Validation.
+def star_schema_audit(spark, data_dir):
+    lay = layers(spark, data_dir)
+    tables = jobs.star_schema(lay.clean)
+    # Three checks read the fact, so it is worked out once.
+    path = os.path.join(fresh_dir(spark, "audit"), "fact_orders")
+    lay.fact.write.parquet(path)
+    return schema_audit.star_schema_audit(tables | {"fact_orders": spark.read.parquet(path)})
+
+
 def product_attribute_medians(spark, data_dir):
     return quality.product_attribute_medians(layers(spark, data_dir).raw.products)
 
@@ -426,35 +452,43 @@ def approx_top_products(spark, data_dir):
     return approximate.approx_top_products(layers(spark, data_dir).clean.order_items)
 
 
-# Batch jobs. Each run writes under a fresh folder of the session's work root.
+# Batch jobs. A run writes under ``work_dir``, where it replaces the output of earlier runs and completes
+# what a stopped one left; without it, under a new folder of the session's work root.
 def _cleaned(spark, data_dir, work):
     clean_dir = os.path.join(work, "clean")
     jobs.clean_raw_tables(spark, data_dir, clean_dir)
     return jobs.read_clean_tables(spark, clean_dir)
 
 
-def clean_raw_tables(spark, data_dir):
-    return jobs.clean_raw_tables(spark, data_dir, os.path.join(fresh_dir(spark, "clean"), "clean"))
+def clean_raw_tables(spark, data_dir, work_dir=None):
+    work = work_dir or fresh_dir(spark, "clean")
+    return jobs.clean_raw_tables(spark, data_dir, os.path.join(work, "clean"))
 
 
-def load_star_schema(spark, data_dir):
-    work = fresh_dir(spark, "load")
+def load_star_schema(spark, data_dir, work_dir=None):
+    work = work_dir or fresh_dir(spark, "load")
     clean = _cleaned(spark, data_dir, work)
     return jobs.load_star_schema(spark, clean, ParquetTarget(os.path.join(work, "warehouse")))
 
 
-def analysis_report(spark, data_dir):
-    work = fresh_dir(spark, "report")
+def analysis_report(spark, data_dir, work_dir=None):
+    work = work_dir or fresh_dir(spark, "report")
     clean = _cleaned(spark, data_dir, work)
     return jobs.analysis_report(spark, clean, os.path.join(work, "charts"))
 
 
-def full_refresh(spark, data_dir):
-    return jobs.full_refresh(spark, data_dir, fresh_dir(spark, "refresh"))
+def dashboard_refresh(spark, data_dir, work_dir=None):
+    work = work_dir or fresh_dir(spark, "dashboard")
+    return dashboard.dashboard_refresh(
+        spark, _cleaned(spark, data_dir, work), os.path.join(work, "pages"))
+
+
+def full_refresh(spark, data_dir, work_dir=None):
+    return jobs.full_refresh(spark, data_dir, work_dir or fresh_dir(spark, "refresh"))
 
 
-def export_clean_csv(spark, data_dir):
-    work = fresh_dir(spark, "export")
+def export_clean_csv(spark, data_dir, work_dir=None):
+    work = work_dir or fresh_dir(spark, "export")
     clean = _cleaned(spark, data_dir, work)
     return jobs.export_clean_csv(spark, clean, os.path.join(work, "csv"))
 

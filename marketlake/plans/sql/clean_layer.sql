@@ -186,4 +186,17 @@ dim_dates AS (
               FROM clean_orders) b
         WHERE lo IS NOT NULL
     ) g
+),
+sales_by_month AS (
+    SELECT make_date(d.purchase_year, d.purchase_month, 1) AS period,
+           coalesce(c.customer_state, 'unknown') AS customer_state,
+           coalesce(p.product_category_name_english, 'unknown') AS product_category_name_english,
+           sum(i.price) AS revenue, count(*) AS items
+    FROM clean_order_items i
+    JOIN delivered_orders d ON d.order_id = i.order_id
+    LEFT JOIN (SELECT customer_id, min(customer_state) AS customer_state FROM clean_customers GROUP BY 1) c
+        ON c.customer_id = d.customer_id
+    LEFT JOIN clean_products p ON p.product_id = i.product_id
+    WHERE d.purchase_year IS NOT NULL AND d.purchase_month IS NOT NULL
+    GROUP BY 1, 2, 3
 )

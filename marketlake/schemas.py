@@ -97,6 +97,12 @@ RAW_CATEGORY_NAMES = _struct(
     ("product_category_name_english", StringType()),
 )
 
+RAW_GEOLOCATION = _struct(
+    ("geolocation_zip_code_prefix", StringType()),
+    ("geolocation_lat", DoubleType()),
+    ("geolocation_lng", DoubleType()),
+)
+
 # Logical raw table name -> (file stem, schema).
 RAW_TABLES = {
     "orders": ("shop_orders", RAW_ORDERS),

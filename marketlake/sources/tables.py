@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.schemas import RAW_TABLES
+from marketlake.schemas import RAW_GEOLOCATION, RAW_TABLES
 
 
 def raw_table_path(data_dir: str, name: str) -> str:
@@ -26,6 +26,11 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(raw_table_path(data_dir, name))
 
 
+def read_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveyed points of the zip prefixes; the cleaning jobs don't need them."""
+    return spark.read.schema(RAW_GEOLOCATION).parquet(os.path.join(data_dir, "shop_geolocation.parquet"))
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The eight raw input tables, as lazy DataFrames."""
