@@ -39,7 +39,7 @@ WORD_BYTES = byte_class(BREAKS + " \t")
 IS_BREAK = ~byte_class(BREAKS)
 
 SHARD_BYTES = 8_000_000
-RANGE_BYTES = 16_000_000
+RANGE_BYTES = 10_000_000
 SHARES = 16
 FIRST_WORD_WEIGHT = 31
 
@@ -64,7 +64,12 @@ def _shard(langs: pa.Array, texts: pa.Array) -> CountAutomaton:
     spelled = pc.binary_join_element_wise(
         langs.dictionary.take(pa.array(labels // max(len(words.dictionary), 1))),
         words.dictionary.take(pa.array(labels % max(len(words.dictionary), 1))), "\t")
-    word = (word + 1).astype(np.int32)
+    # Words that look alike next to each other compress well.
+    order = pc.sort_indices(spelled)
+    spelled = spelled.take(order)
+    number = np.empty(len(labels), np.int32)
+    number[order.to_numpy()] = np.arange(1, len(labels) + 1)
+    word = number[word]
     later, inside = [word], np.ones(len(word), bool)
     for distance in range(1, LONGEST):
         # Still inside the piece if the word before goes on.
@@ -117,6 +122,7 @@ def shard_automata(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _split(batches: list[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()
     table = pa.Table.from_batches(batches).combine_chunks()
     shard = _shard(table["lang"].chunk(0), table["text"].chunk(0))
     of_arc = _ranges(shard, ranges)
@@ -137,6 +143,7 @@ def united_automata(shards: DataFrame, least_count: int) -> DataFrame:
     words of each language. The automaton keeps the counts of frequent phrases of up to 3 words.
     """
     def united(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         automaton = CountAutomaton.union(
             [CountAutomaton.unpacked(data.as_py()) for data in table["automaton"]])
         phrases = pa.concat_arrays(

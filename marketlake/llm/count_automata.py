@@ -17,12 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from marketlake.llm.hashing import text_bytes
+
 FIELDS = ["head_1", "head_2", "tail_1", "tail_2", "arc_head", "arc_tail", "arc_count"]
 # Stored as steps from one value to the next, which compress well.
 ASCENDING = {"head_1", "tail_1", "arc_head"}
-PACKED = pa.schema([("words", pa.list_(pa.string()))]
-                   + [(name, pa.list_(pa.int64() if name == "arc_count" else pa.int32()))
-                      for name in FIELDS])
 
 
 def _numbered(first: np.ndarray, second: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,21 +143,28 @@ class CountAutomaton:
         return np.where(known, found, 0)
 
     def packed(self) -> bytes:
-        columns = [self.words]
-        for name, field in zip(FIELDS, list(PACKED)[1:]):
+        """All columns, each compressed by itself, after their compressed sizes."""
+        text, bounds = text_bytes(self.words)
+        columns = [text, np.diff(bounds).astype(np.int32)]
+        for name in FIELDS:
             column = getattr(self, name)
             if name in ASCENDING:
                 column = np.diff(column, prepend=0)
-            columns.append(pa.array(column).cast(field.type.value_type))
-        rows = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-                for column in columns]
-        return zstandard.compress(
-            pa.RecordBatch.from_arrays(rows, schema=PACKED).serialize(), 1)
+            columns.append(column.astype(np.int64 if name == "arc_count" else np.int32))
+        frames = [zstandard.compress(column.tobytes(), 1) for column in columns]
+        return np.array([len(frame) for frame in frames], np.int64).tobytes() + b"".join(frames)
 
     @staticmethod
     def unpacked(data: bytes) -> CountAutomaton:
-        batch = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(data)), PACKED)
-        words, *columns = [column.flatten() for column in batch.columns]
+        n_columns = 2 + len(FIELDS)
+        ends = 8 * n_columns + np.cumsum(np.frombuffer(data, np.int64, n_columns))
+        text, lengths, *columns = [
+            zstandard.decompress(data[start:end])
+            for start, end in zip([8 * n_columns, *ends[:-1]], ends)]
+        offsets = np.append(0, np.cumsum(np.frombuffer(lengths, np.int32))).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(text))
+        numbers = [np.frombuffer(column, np.int64 if name == "arc_count" else np.int32)
+                   for name, column in zip(FIELDS, columns)]
         return CountAutomaton(words, *[
-            np.cumsum(column, dtype=np.int32) if name in ASCENDING else column.to_numpy()
-            for name, column in zip(FIELDS, columns)])
+            np.cumsum(column, dtype=np.int32) if name in ASCENDING else column
+            for name, column in zip(FIELDS, numbers)])

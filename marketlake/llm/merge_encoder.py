@@ -32,8 +32,8 @@ from tokenizers import Tokenizer
 from marketlake.llm.hashing import SPACED_WORD_BYTES, text_parts
 from marketlake.llm.word_columns import word_column
 
-PART_BYTES = 1_500_000
-REMEMBERED_WORDS = 300_000
+PART_BYTES = 3_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 500
 NEVER = 1 << 40
 # Characters that end a word are told apart from the same ones inside it by this distance.
@@ -212,7 +212,9 @@ class TextEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         if len(self.known_pieces) > REMEMBERED_WORDS:
-            self.known_pieces, self.merges.pairs = {}, {}
+            self.known_pieces = {}
+        if len(self.merges.pairs) > REMEMBERED_WORDS:
+            self.merges.pairs = {}
         if not self.drops_spaces:
             return pa.array([self.encode_text(text or "") for text in texts.to_pylist()],
                             pa.list_(pa.uint32()))
