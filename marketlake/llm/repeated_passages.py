@@ -11,9 +11,9 @@ need comparing:
    fixed size; a mark set by chance costs some work and changes nothing.
 2. Neighbouring windows with the same marked anchor travel as one stretch of bytes. A stretch that
    several documents of a block hold travels once, for the smallest ``doc_id``.
-3. The suffixes that start in the stretches of a range are sorted to a shallow depth of eight
-   bytes first; only groups that are still tied are then ordered by all their bytes. Equal windows
-   end up side by side, and all but those of the smallest ``doc_id`` are marked.
+3. The suffixes that start in the stretches of a range are sorted by multikey quicksort to a shallow
+   depth; blind tries order the groups that are still tied (``window_sorting``). Equal windows end
+   up side by side, and all but those of the smallest ``doc_id`` are marked.
 
 A null text is empty. Documents with the same ``doc_id`` do not remove anything from each other; a
 null id counts as the largest. An empty table gives an empty result.
@@ -39,6 +39,7 @@ from marketlake.llm.hashing import (
     unpacked_48,
 )
 from marketlake.llm.text import stored
+from marketlake.llm.window_sorting import sorted_windows
 
 LENGTH = 50
 ANCHOR = 26
@@ -149,6 +150,15 @@ STRETCH_SCHEMA = (
 SPAN_SCHEMA = "doc_id long, text_hash long, spans array<struct<start: long, end: long>>"
 
 
+def _held_before(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which texts are also there with a smaller id."""
+    smallest: dict[bytes, int] = {}
+    for text, own in zip(texts, ids.tolist()):
+        if smallest.setdefault(text, own) > own:
+            smallest[text] = own
+    return np.array([smallest[text] for text in texts], np.int64) < ids
+
+
 def _block(docs: pa.RecordBatch, block: int, ranges: int, bitmap: np.ndarray) -> pa.RecordBatch:
     """Marked stretches by hash range; one row about the documents and what is settled here.
 
@@ -160,11 +170,7 @@ def _block(docs: pa.RecordBatch, block: int, ranges: int, bitmap: np.ndarray) ->
     found.choose((bitmap[marks >> 3] >> (marks & 7).astype(np.uint8) & 1).astype(bool))
     ids = docs.column(0).fill_null(NO_ID).to_numpy()[found.docs]
     texts = found.texts()
-    smallest: dict[bytes, int] = {}
-    for place in np.argsort(ids, kind="stable").tolist():
-        smallest.setdefault(texts[place], place)
-    first = np.array([smallest[text] for text in texts], np.int64)
-    settled = ids[first] < ids
+    settled = _held_before(texts, ids)
     sent = np.flatnonzero(~settled)
     sent = sent[np.argsort(found.anchors[sent], kind="stable")]
     cuts = _cuts(found.anchors[sent], ranges)
@@ -184,6 +190,31 @@ def _block(docs: pa.RecordBatch, block: int, ranges: int, bitmap: np.ndarray) ->
     return pa.RecordBatch.from_pylist(rows, schema=ARROW_STRETCHES)
 
 
+def _each_window(stretches: np.ndarray, starts: np.ndarray,
+                 windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of some stretches starts, and the stretch that it is from."""
+    counts = windows[stretches]
+    owners = np.repeat(stretches, counts)
+    return starts[owners] + np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts), owners
+
+
+def _passes(anchors: np.ndarray, ids: np.ndarray, windows: np.ndarray,
+            stretches: np.ndarray) -> list[np.ndarray]:
+    """The stretches whose anchor another id has too, about ``SORTED_AT_ONCE`` windows at a time.
+
+    Those of one anchor stay together.
+    """
+    order = stretches[np.lexsort([ids[stretches], anchors[stretches]])]
+    if not len(order):
+        return []
+    first = np.flatnonzero(np.r_[True, anchors[order][1:] != anchors[order][:-1]])
+    sizes = np.diff(np.r_[first, len(order)])
+    shared = ids[order[first]] != ids[order[first + sizes - 1]]
+    passed = np.cumsum(np.where(np.repeat(shared, sizes), windows[order], 0)) // SORTED_AT_ONCE
+    step = np.repeat(passed[first], sizes)[np.repeat(shared, sizes)]
+    return np.split(order[np.repeat(shared, sizes)], np.flatnonzero(np.diff(step)) + 1)
+
+
 def _compared(rows: pa.Table) -> pa.Table:
     """In one hash range: the windows that a document with a smaller id holds as well."""
     if rows.column("part")[0].as_py() < 0:
@@ -194,31 +225,26 @@ def _compared(rows: pa.Table) -> pa.Table:
     ids = np.frombuffer(b"".join(value["ids"]), np.int64)
     places = np.frombuffer(b"".join(value["places"]), "<u4").astype(np.int64)
     windows = np.frombuffer(b"".join(value["windows"]), "<u2").astype(np.int64)
-    data = np.frombuffer(b"".join(value["bytes"]), np.uint8)
+    joined = b"".join(value["bytes"])
+    data = np.frombuffer(joined, np.uint8)
     lengths = windows + LENGTH - 1
     at = np.cumsum(lengths) - lengths
     sources = np.repeat(np.arange(len(value["places"])), [len(x) // 4 for x in value["places"]])
 
-    order = np.argsort(anchors, kind="stable")
-    # Stretches of one anchor stay together; a pass takes about SORTED_AT_ONCE windows.
-    passed = np.cumsum(windows[order]) // SORTED_AT_ONCE
-    first = np.flatnonzero(np.r_[True, anchors[order][1:] != anchors[order][:-1]])
-    step = np.repeat(passed[first], np.diff(np.r_[first, len(order)]))
-    found = [[] for _ in value["places"]]
-    for some in np.split(order, np.flatnonzero(np.diff(step)) + 1):
-        counts = windows[some]
-        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        repeated = _later_copies(data, np.repeat(at[some], counts) + offset,
-                                 np.repeat(ids[some], counts))
-        where = (np.repeat(places[some], counts) + offset)[repeated]
-        source = np.repeat(sources[some], counts)[repeated]
-        by_source = np.argsort(source, kind="stable")
-        edges = np.searchsorted(source[by_source], np.arange(len(found) + 1))
-        for row in np.flatnonzero(np.diff(edges)):
-            found[row].append(where[by_source[edges[row]:edges[row + 1]]])
+    # Most stretches are copies as a whole; only the others' windows need sorting.
+    settled = _held_before(
+        [joined[start:start + size] for start, size in zip(at.tolist(), lengths.tolist())], ids)
+    repeated = [_each_window(np.flatnonzero(settled), places, windows)]
+    for some in _passes(anchors, ids, windows, np.flatnonzero(~settled)):
+        suffixes, owners = _each_window(some, at, windows)
+        copies = _later_copies(data, suffixes, ids[owners])
+        repeated.append(((suffixes + (places - at)[owners])[copies], owners[copies]))
+    where, owners = map(np.concatenate, zip(*repeated))
+    order = np.lexsort([where, sources[owners]])
+    edges = np.searchsorted(sources[owners][order], np.arange(len(value["places"]) + 1))
     starts, ones = [], []
-    for parts in found:
-        removed = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
+    for first, end in zip(edges, edges[1:]):
+        removed = where[order[first:end]]
         opens = np.flatnonzero(np.r_[True, np.diff(removed) > 1][:len(removed)])
         # Neighbouring windows as one run: its start, and how many there are.
         runs = np.diff(np.r_[opens, len(removed)])
@@ -233,20 +259,11 @@ def _compared(rows: pa.Table) -> pa.Table:
 
 def _later_copies(data: np.ndarray, suffixes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which windows, starting at ``suffixes`` of ``data``, equal one with a smaller id."""
-    head = np.lib.stride_tricks.sliding_window_view(data, 8)[suffixes].view(">u8").reshape(-1)
-    head = head.astype(np.uint64)
-    shallow = np.argsort(head)
-    tied = head[shallow][1:] == head[shallow][:-1]
-    deep = shallow[np.r_[tied, False] | np.r_[False, tied]]
+    order, opens = sorted_windows(data, suffixes, LENGTH)
     result = np.zeros(len(suffixes), bool)
-    if len(deep):
-        whole = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[suffixes[deep]]
-        whole = whole.view(f"S{LENGTH}").reshape(-1)
-        order = np.argsort(whole, kind="stable")
-        whole, deep = whole[order], deep[order]
-        opens = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
-        smallest = np.minimum.reduceat(ids[deep], opens)
-        result[deep] = np.repeat(smallest, np.diff(np.r_[opens, len(deep)])) < ids[deep]
+    if len(order):
+        smallest = np.minimum.reduceat(ids[order], opens)
+        result[order] = np.repeat(smallest, np.diff(np.r_[opens, len(order)])) < ids[order]
     return result
 
 
