@@ -70,13 +70,21 @@ def logistic(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -40, 40)))
 
 
-def fit_logistic(given: Features, further: np.ndarray, truth: np.ndarray,
-                 rows: np.ndarray) -> Logistic:
-    """Fit ``truth`` (0 or 1) of the texts ``rows``; ``further`` has a row of inputs per text.
+def step_and_shrink(weights: np.ndarray, past: np.ndarray, slope: np.ndarray) -> None:
+    """One step of each weight down its ``slope``, scaled by its ``past`` squared slopes.
 
-    Steps are scaled per weight by its past gradients, and small weights shrink to zero, so that
-    a few telling words count and the many chance ones of long texts do not.
+    Small weights shrink to zero, so that a few telling words count and the many chance ones of long
+    texts do not.
     """
+    past += slope ** 2
+    pace = STEP / np.sqrt(past)
+    weights -= pace * slope
+    weights[:] = np.sign(weights) * np.maximum(abs(weights) - pace * SPARSITY, 0)
+
+
+def fit_logistic(given: Features, further: np.ndarray, truth: np.ndarray,
+                 rows: np.ndarray) -> Logistic:
+    """Fit ``truth`` (0 or 1) of the texts ``rows``; ``further`` has a row of inputs per text."""
     inputs = np.column_stack([further, np.ones(len(further))])
     counted = np.zeros(len(inputs))
     counted[rows] = 1 / max(1, len(rows))
@@ -85,11 +93,7 @@ def fit_logistic(given: Features, further: np.ndarray, truth: np.ndarray,
     others, others_past = np.zeros(inputs.shape[1]), np.full(inputs.shape[1], 1e-12)
     for _ in range(PASSES):
         error = (logistic(given.sums(weights) + inputs @ others) - truth) * counted
-        slope = np.bincount(given.columns, error[owners], FEATURES)
-        past += slope ** 2
-        pace = STEP / np.sqrt(past)
-        weights -= pace * slope
-        weights = np.sign(weights) * np.maximum(abs(weights) - pace * SPARSITY, 0)
+        step_and_shrink(weights, past, np.bincount(given.columns, error[owners], FEATURES))
         slope = inputs.T @ error
         others_past += slope ** 2
         others -= STEP * slope / np.sqrt(others_past)

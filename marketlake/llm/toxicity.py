@@ -7,7 +7,9 @@ predictions), as they will when new documents are scored. Training uses a bounde
 labelled documents; scoring runs over all documents in parallel.
 
 Null and empty texts are scored by their measures alone. Labelled rows with a null category are
-left out of that category's training. Without any labelled rows the probabilities are null.
+left out of that category's training; a category without any labels has null probabilities, and later
+ones take no account of it. A repeated document is scored as often as it is there; no documents give no
+rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from marketlake.llm.text_models import (
 FOLDS = 3
 
 
-def fit(labelled: DataFrame, categories: tuple[str, ...]) -> list[Logistic]:
+def fit(labelled: DataFrame, categories: tuple[str, ...]) -> list[Logistic | None]:
     """One model per category from ``labelled``: ``doc_id``, ``text`` and a 0/1 column for each."""
     given, ids, truth = training_rows(labelled, list(categories))
     folds = ids % FOLDS
@@ -39,6 +41,10 @@ def fit(labelled: DataFrame, categories: tuple[str, ...]) -> list[Logistic]:
     chain = []
     for category in range(len(categories) if len(ids) else 0):
         known = ~np.isnan(truth[:, category])
+        if not known.any():
+            chain.append(None)
+            earlier = np.column_stack([earlier, np.zeros(len(ids))])
+            continue
         wanted = np.nan_to_num(truth[:, category])
         chain.append(fit_logistic(given, earlier, wanted, np.flatnonzero(known)))
         held_out = np.zeros(len(ids))
@@ -64,9 +70,11 @@ def toxicity(docs: DataFrame, labelled: DataFrame, categories: tuple[str, ...])
                 found = features(part.column(1))
                 chances = np.zeros((part.num_rows, 0))
                 for model in models.value:
-                    chances = np.column_stack([chances, model.chances(found, chances)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *map(pa.array, chances.T.copy())], names=["doc_id", *names])
+                    given = model.chances(found, chances) if model else np.zeros(part.num_rows)
+                    chances = np.column_stack([chances, given])
+                columns = [pa.array(chance) if model else pa.nulls(part.num_rows, pa.float64())
+                           for model, chance in zip(models.value, chances.T.copy())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["doc_id", *names])
 
     return docs.select("doc_id", "text").mapInArrow(
         scored, ", ".join(["doc_id long", *(f"{name} double" for name in names)]))

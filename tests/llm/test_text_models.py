@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import quality_grades, toxicity
 
@@ -53,3 +54,26 @@ def test_without_labels_results_are_null(spark, labelled):
     nothing = labelled.limit(0)
     assert toxicity.toxicity(labelled, nothing, ("a",)).filter("p_a is null").count() == 243
     assert quality_grades.expected_grades(labelled, nothing, 3).filter("p_top is null").count() == 243
+
+
+def test_category_without_labels_is_null(spark, labelled):
+    some = labelled.withColumn("b", F.lit(None).cast("int"))
+    rows = toxicity.toxicity(labelled, some, ("b", "a")).collect()
+    assert len(rows) == 243
+    assert all(row.p_b is None and 0 <= row.p_a <= 1 for row in rows)
+
+
+def test_equal_texts_get_the_shares_of_their_grades(spark):
+    """Without anything to tell texts apart, the likeliest chances are the shares of the grades."""
+    rows = [(number, "same words", 0 if number < 20 else 1 if number < 70 else 2) for number in range(100)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    row = quality_grades.expected_grades(labelled, labelled, 3).first()
+    assert row.p_top == pytest.approx(0.3, abs=0.01)
+    assert row.expected_grade == pytest.approx(0.5 + 2 * 0.3, abs=0.02)
+
+
+def test_no_documents_and_repeated_ones(spark, labelled):
+    repeated = labelled.unionByName(labelled)
+    assert quality_grades.expected_grades(labelled.limit(0), labelled, 3).count() == 0
+    assert quality_grades.expected_grades(repeated, labelled, 3).count() == 486
+    assert toxicity.toxicity(labelled.limit(0), labelled, ("a",)).count() == 0
