@@ -48,6 +48,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_status(spark, path) is not None
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short text file on any file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file that is not there yet."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     status = _file_status(spark, path)

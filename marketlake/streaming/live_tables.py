@@ -6,11 +6,9 @@ Every job checkpoints its progress, so a restarted query resumes where it stoppe
   cleaning and drop exact copies across batches with streaming deduplication, whose state holds
   the rows already seen. The Parquet file sink commits each batch once, so a restart neither
   loses nor repeats rows. There is no watermark: a row that arrives weeks late is still kept.
-* Keyed live tables (``start_order_state``, ``start_latest_reviews``) keep one value per key in
-  the streaming state store, updated by every batch. The value is the maximum of a struct whose
-  leading fields are the ranking rules, so the winner does not depend on arrival order. Each
-  batch's updated keys are appended to a change log together with the batch id; reading the
-  table takes the maximum per key again, which makes a replayed batch harmless.
+* Keyed live tables (``start_order_state``, ``start_latest_reviews``) hold one row per key. Each batch
+  is merged into the stored table (``sources.keyed``). The row kept is the greatest by ranking rules, so
+  neither the arrival order nor a replayed batch changes the result.
 * Boards (``start_status_counts``, ``start_payment_mix``) are small aggregates in complete mode,
   rewritten whole after each batch.
 
@@ -34,6 +32,7 @@ from marketlake.plans.cleaning import (
     clean_payment_rows,
     clean_review_rows,
 )
+from marketlake.sources.keyed import merge, read_keyed
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -76,11 +75,12 @@ def read_clean_table(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path)
 
 
-def _append_changes(log_path: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+def _merge_into(table_path: str, reduce):
+    """Merge each batch into a table by order; ``reduce`` brings the rows of an order down to one."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, table_path, "order_id", lambda stored, new: reduce(stored.unionByName(new)))
 
-    return merge
+    return write
 
 
 # Live order table.
@@ -104,17 +104,21 @@ def order_rank(row_columns=CLEAN_ORDER_COLUMNS):
     return F.struct(*ranked, *rest, F.struct(*row_columns).alias("row"))
 
 
-def start_order_state(raw_orders: DataFrame, log_path: str, checkpoint: str, trigger=None):
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """One row per order id: the most advanced of its clean rows."""
+    return orders.groupBy("order_id").agg(F.max(order_rank()).alias("v")).select("v.row.*")
+
+
+def start_order_state(raw_orders: DataFrame, table_path: str, checkpoint: str, trigger=None):
     """Keep one row per order id, the most advanced clean version, as order rows arrive."""
     versions = clean_order_rows(raw_orders).where(F.col("order_id").isNotNull())
-    state = versions.groupBy("order_id").agg(F.max(order_rank()).alias("v"))
-    return _writer(state, checkpoint, trigger, "update").foreachBatch(_append_changes(log_path)).start()
+    return _writer(versions, checkpoint, trigger, "append").foreachBatch(
+        _merge_into(table_path, latest_versions)).start()
 
 
-def read_order_state(spark: SparkSession, log_path: str) -> DataFrame:
+def read_order_state(spark: SparkSession, table_path: str) -> DataFrame:
     """The live order table: one row per order id, columns as in the clean orders."""
-    latest = spark.read.parquet(log_path).groupBy("order_id").agg(F.max("v").alias("v"))
-    return latest.select("v.row.*")
+    return read_keyed(spark, table_path)
 
 
 # Live latest review per order.
@@ -129,26 +133,28 @@ def _review_rank(value: str):
     )
 
 
-def start_latest_reviews(raw_reviews: DataFrame, log_path: str, checkpoint: str, trigger=None):
+def _latest_reviews(ranked: DataFrame) -> DataFrame:
+    return ranked.groupBy("order_id").agg(
+        F.max("score_v").alias("score_v"), F.max("sentiment_v").alias("sentiment_v"))
+
+
+def start_latest_reviews(raw_reviews: DataFrame, table_path: str, checkpoint: str, trigger=None):
     """Keep each order's latest score and latest sentiment current as reviews arrive.
 
     Same rules as the batch ``latest_review_per_order``: answer time ascending with a missing
     time latest, ties by score with a missing score first; each column takes the last
     non-null value on its own.
     """
-    state = clean_review_rows(raw_reviews).groupBy("order_id").agg(
-        F.max(_review_rank("review_score")).alias("score_v"),
-        F.max(_review_rank("sentiment")).alias("sentiment_v"),
-    )
-    return _writer(state, checkpoint, trigger, "update").foreachBatch(_append_changes(log_path)).start()
+    ranked = clean_review_rows(raw_reviews).select(
+        "order_id", _review_rank("review_score").alias("score_v"),
+        _review_rank("sentiment").alias("sentiment_v"))
+    return _writer(ranked, checkpoint, trigger, "append").foreachBatch(
+        _merge_into(table_path, _latest_reviews)).start()
 
 
-def read_latest_reviews(spark: SparkSession, log_path: str) -> DataFrame:
+def read_latest_reviews(spark: SparkSession, table_path: str) -> DataFrame:
     """The live latest-review table: ``(order_id, review_score, sentiment)``."""
-    latest = spark.read.parquet(log_path).groupBy("order_id").agg(
-        F.max("score_v").alias("score_v"), F.max("sentiment_v").alias("sentiment_v")
-    )
-    return latest.select(
+    return read_keyed(spark, table_path).select(
         "order_id",
         F.col("score_v.value").alias("review_score"),
         F.col("sentiment_v.value").alias("sentiment"),
