@@ -21,8 +21,10 @@ from marketlake.plans import (
     insights,
     jobs,
     labels,
+    late_risk,
     quality,
     revenue_change,
+    sales_cube as cube,
     schema_audit,
     text_sentiment,
     warehouse,
@@ -407,6 +409,17 @@ def revenue_change_drivers(spark, data_dir):
         lay.delivered, lay.clean.order_items, lay.clean.customers, lay.clean.products))
 
 
+def sales_cube(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return cube.sales_cube(cube.sold_items(
+        lay.delivered, lay.clean.order_items, lay.clean.customers, lay.clean.products))
+
+
+def late_delivery_risk(spark, data_dir):
+    clean = layers(spark, data_dir).clean
+    return late_risk.late_delivery_risk(clean.orders, clean.order_items, clean.customers, clean.sellers)
+
+
 # Validation.
 def star_schema_audit(spark, data_dir):
     lay = layers(spark, data_dir)
