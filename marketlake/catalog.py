@@ -16,6 +16,7 @@ from marketlake.plans import (
     approximate,
     charts,
     cleaning,
+    complaints,
     dashboard,
     distance,
     insights,
@@ -415,6 +416,10 @@ def sales_cube(spark, data_dir):
         lay.delivered, lay.clean.order_items, lay.clean.customers, lay.clean.products))
 
 
+def complaint_terms(spark, data_dir):
+    return complaints.complaint_terms(layers(spark, data_dir).clean.reviews)
+
+
 def late_delivery_risk(spark, data_dir):
     clean = layers(spark, data_dir).clean
     return late_risk.late_delivery_risk(clean.orders, clean.order_items, clean.customers, clean.sellers)
