@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.session import fresh_dir
+from marketlake.sources.models import stored_model
 
 RECENT_DAYS = 90
 # Of orders bought in the last weeks before the cutoff only the quick ones have been delivered by then.
@@ -79,5 +80,6 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
         FeatureHasher(inputCols=NUMBERS + NAMES, outputCol="features", numFeatures=1 << 12),
         LogisticRegression(maxIter=50, regParam=1e-3),
     ]).fit(earlier.where(drawn).fillna(average))
+    model = stored_model(orders.sparkSession, model, "late-risk-model")
     return model.transform(recent.fillna(average)).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from marketlake.sources.models import stored_model
+
 # Label index of each sentiment, in a fixed order so models stay comparable across runs.
 SENTIMENTS = ["negative", "neutral", "positive"]
 
@@ -90,7 +92,7 @@ def train_text_sentiment(
         reg_params = list(reg_params)
         pipeline = sentiment_pipeline(num_features, reg_params[0])
         if len(reg_params) == 1:
-            return pipeline.fit(data)
+            return stored_model(data.sparkSession, pipeline.fit(data), "sentiment-model")
         regression = pipeline.getStages()[-1]
         search = TrainValidationSplit(
             estimator=pipeline,
@@ -100,7 +102,7 @@ def train_text_sentiment(
             parallelism=len(reg_params),
             seed=17,
         )
-        return search.fit(data).bestModel
+        return stored_model(data.sparkSession, search.fit(data).bestModel, "sentiment-model")
     finally:
         data.unpersist()
 

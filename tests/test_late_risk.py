@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlake import catalog
@@ -35,3 +37,29 @@ def test_without_earlier_deliveries_all_are_equal(spark, data_root):
     rows = late_risk.late_delivery_risk(undelivered, *tables).collect()
     assert rows and {row.late_probability for row in rows} == {0.5}
     assert late_risk.late_delivery_risk(clean.orders.limit(0), *tables).count() == 0
+
+
+def test_forecast_works_after_an_observed_query(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get == {"n": 3}
+    rows = []
+    for i in range(300):
+        bought = datetime(2018, 1, 1) + timedelta(days=i)
+        late = i % 3 == 0
+        rows.append((f"o{i}", f"c{i}", bought, bought, bought + timedelta(days=10),
+                     bought + timedelta(days=12 if late else 8), late))
+    orders = spark.createDataFrame(
+        rows, "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz, order_approved_at "
+        "timestamp_ntz, order_estimated_delivery_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "is_late boolean")
+    customers = spark.createDataFrame(
+        [(f"c{i}", "SP" if i % 3 == 0 else "RJ") for i in range(300)], "customer_id string, customer_state string")
+    items = spark.createDataFrame(
+        [(f"o{i}", "s", 10.0, 1.0) for i in range(300)],
+        "order_id string, seller_id string, price double, freight_value double")
+    sellers = spark.createDataFrame([("s", "SP")], "seller_id string, seller_state string")
+    chances = {row.order_id: row.late_probability
+               for row in late_risk.late_delivery_risk(orders, items, customers, sellers).collect()}
+    assert set(chances) == {f"o{i}" for i in range(209, 300)}
+    assert all((chance > 0.5) == (int(order[1:]) % 3 == 0) for order, chance in chances.items())

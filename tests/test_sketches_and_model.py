@@ -9,6 +9,7 @@ from datetime import datetime
 from marketlake.plans import approximate, text_sentiment
 from marketlake.plans.cleaning import clean_reviews
 from marketlake.schemas import RAW_REVIEWS
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 
@@ -119,3 +120,11 @@ def test_reviews_without_text_follow_the_label_shares(spark):
 def test_negations_reach_the_model():
     stop_words = text_sentiment.sentiment_pipeline().getStages()[1].getStopWords()
     assert "não" not in stop_words and "de" in stop_words
+
+
+def test_two_sentiments_are_learnt_after_an_observed_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    reviews = _reviews(spark).where("review_score <= 3")
+    model = text_sentiment.train_text_sentiment(text_sentiment.labelled_reviews(reviews), 1 << 10, (0.03,))
+    found = text_sentiment.predict_sentiment(model, reviews).select("sentiment", "predicted_sentiment").collect()
+    assert found and all(row.sentiment == row.predicted_sentiment for row in found)
