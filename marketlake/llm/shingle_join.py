@@ -51,6 +51,8 @@ from marketlake.llm.text import stored
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 BLOCK_BYTES = 16_000_000
+# Text whose words are hashed at a time; hashing takes many times its memory.
+HASHED_BYTES = 2_000_000
 RANGE_BYTES = 8_000_000
 GROUP_MEMBERS = 256
 GROUP_QUERIES = 4096
@@ -123,14 +125,19 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def _packed_block(docs: pa.RecordBatch, block: int, ranges: int) -> pa.RecordBatch:
     """The block's shingles by hash range, and one row about its documents."""
-    tokens, bounds = shingle_sets(word_hashes(docs.column(1), SPACED_WORD_BYTES))
-    sizes = np.diff(bounds)
-    digests = [hashlib.blake2b(tokens[start:end].tobytes(), digest_size=16).digest()
-               for start, end in zip(bounds, bounds[1:])]
-    owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
-    # 48 bits are enough to count by: a chance match only lets a document through to step 2.
-    order = np.argsort(tokens)
-    tokens, owners = tokens[order] >> np.uint64(16), owners[order]
+    owned, sizes, digests = [np.zeros(0, np.uint64)], [], []
+    for part in text_parts(docs, 1, HASHED_BYTES):
+        tokens, bounds = shingle_sets(word_hashes(part.column(1), SPACED_WORD_BYTES))
+        digests += [hashlib.blake2b(tokens[start:end].tobytes(), digest_size=16).digest()
+                    for start, end in zip(bounds, bounds[1:])]
+        # 48 bits are enough to count by: a chance match only lets a document through to step 2.
+        # The other 16 hold the document's place in the block, so that one sort moves both.
+        places = np.arange(len(sizes), len(sizes) + part.num_rows, dtype=np.uint64)
+        owned.append(tokens & ~np.uint64(0xFFFF) | np.repeat(places, np.diff(bounds)))
+        sizes += np.diff(bounds).tolist()
+    sizes, owned = np.array(sizes), np.concatenate(owned)
+    owned.sort()
+    tokens, owners = owned >> np.uint64(16), owned.astype(np.uint16)
     first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]][:len(tokens)])
     copies = np.diff(np.r_[first, len(tokens)])
     shared = np.bincount(owners[np.repeat(copies > 1, copies)], minlength=len(sizes))
@@ -199,7 +206,7 @@ GROUP_SCHEMA = "group long, id long, documents long, tokens binary"
 
 def _class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_parts(batch, 2, BLOCK_BYTES):
+        for part in text_parts(batch, 2, HASHED_BYTES):
             tokens, bounds = shingle_sets(word_hashes(part.column(2), SPACED_WORD_BYTES))
             yield pa.RecordBatch.from_arrays([
                 part.column(0), part.column(1),

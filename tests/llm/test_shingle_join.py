@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from marketlake.llm import shingle_join
 from marketlake.llm.components import connected_components
 
@@ -63,3 +67,19 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_packing_a_block_takes_a_few_times_its_text():
+    rng = np.random.default_rng(8)
+    # Made-up texts of about 4 kB.
+    texts = [" ".join(map(str, rng.integers(10_000, 99_999, 700))) for _ in range(3_500)]
+    docs = pa.record_batch([pa.array(range(len(texts))), pa.array(texts), pa.array(range(len(texts)))],
+                           names=["doc_id", "text", "text_hash"])
+    shingle_join._packed_block(docs.slice(0, 10), 0, 4)
+    tracemalloc.start()
+    try:
+        shingle_join._packed_block(docs, 0, 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * docs.column(1).nbytes
