@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import expressions as X
@@ -10,7 +10,7 @@ from marketlake.operators.rows import nonnull
 
 MONEY_SUM = "decimal(28,2)"
 LEVELS = ["period", "customer_state", "product_category_name_english"]
-COUNTS = ["items", "orders", "late_orders", "buyers"]
+COUNTED = ["orders", "late_orders", "buyers"]
 
 
 def sold_items(delivered: DataFrame, items: DataFrame, customers: DataFrame,
@@ -33,23 +33,35 @@ def sold_items(delivered: DataFrame, items: DataFrame, customers: DataFrame,
 def sales_cube(sold: DataFrame) -> DataFrame:
     """Totals of ``sold_items`` for every combination of its levels; null in a level means all values.
 
-    Orders and buyers can be in several cells, so each is first brought down to one row per cell. These
-    rows spread over all tasks, however large a cell is.
+    Orders and buyers can have sales in several cells, and several sales in one. Each is brought together
+    once, and its first sale in a cell is the one that counts there. Only the totals of cells are shuffled
+    after that, not a row for every order and cell.
     """
-    def cells(counted: str, *totals):
-        levels = F.expr(f"struct({', '.join(LEVELS)})")
-        choices = F.array(*[
-            F.struct(*[(levels[name] if mask >> place & 1 else F.lit(None)).alias(name)
-                       for place, name in enumerate(LEVELS)]) for mask in range(1 << len(LEVELS))])
-        return sold.withColumn("cell", F.explode(choices)).groupBy("cell", counted).agg(*totals)
-
-    none, no_money = F.lit(0).cast("long"), F.lit(0).cast(MONEY_SUM)
-    orders = cells("order_id", F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("items").alias("items"),
-                   F.max("is_late").cast("long").alias("late_orders")).select(
-        "cell", "revenue", "items", F.lit(1).cast("long").alias("orders"), "late_orders", none.alias("buyers"))
-    buyers = cells("buyer", F.count(F.lit(1)).alias("rows")).where(F.col("buyer").isNotNull()).select(
-        "cell", no_money.alias("revenue"), none.alias("items"), none.alias("orders"),
-        none.alias("late_orders"), F.lit(1).cast("long").alias("buyers"))
-    return orders.unionByName(buyers).groupBy("cell").agg(
-        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), *[F.sum(name).alias(name) for name in COUNTS]
-    ).select("cell.*", "revenue", *COUNTS)
+    def counted(kind: str, key: Column, revenue=F.lit(0).cast(MONEY_SUM), items=F.lit(0).cast("long")) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), revenue.alias("revenue"), items.alias("items"))
+
+    sales = sold.select(*LEVELS, F.inline(F.array(
+        counted("orders", F.col("order_id"), F.col("revenue"), F.col("items")),
+        counted("late_orders", F.when(F.col("is_late"), F.col("order_id"))),
+        counted("buyers", F.col("buyer")),
+    ))).where(F.col("key").isNotNull()).repartition("key").groupBy("kind", "key", *LEVELS).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("items").alias("items"))
+
+    cells = [_cell(LEVELS, F.lit(True))]
+    for turn in range(len(LEVELS)):
+        # One sort by these columns serves all choices of the first few of them.
+        order = LEVELS[turn:] + LEVELS[:turn]
+        for chosen in range(min(turn, 1), len(LEVELS)):
+            same_cell = Window.partitionBy("kind", "key", *order[:chosen]).orderBy(*order[chosen:])
+            first = f"first_{turn}_{chosen}"
+            sales = sales.withColumn(first, F.row_number().over(same_cell) == 1)
+            cells.append(_cell(order[:chosen], F.col(first)))
+    return sales.select("kind", "revenue", "items", F.inline(F.array(*cells))).groupBy(*LEVELS).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("items").alias("items"),
+        *[F.count_if(F.col("first") & (F.col("kind") == kind)).alias(kind) for kind in COUNTED])
+
+
+def _cell(chosen: list[str], first: Column) -> Column:
+    """A sale's cell where only the ``chosen`` levels have a value, and whether it is the first one there."""
+    return F.struct(*[(F.col(name) if name in chosen else F.lit(None)).alias(name) for name in LEVELS],
+                    first.alias("first"))
